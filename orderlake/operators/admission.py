@@ -113,7 +113,7 @@ def conflicting_orders(states: DataFrame) -> DataFrame:
     return states.where(is_conflict(states)).select("order_id", F.col("newest.ts").alias("conflict_ts"))
 
 
-def quarantine_rows(feed: DataFrame) -> DataFrame:
+def quarantine_rows(feed: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """Every feed row that cannot be loaded, with the first reason it fails.
 
     Invalid rows carry their row-level reason. Valid rows that are among the latest,
@@ -125,7 +125,8 @@ def quarantine_rows(feed: DataFrame) -> DataFrame:
     invalid = checked.where(F.col("reason").isNotNull()).select(*feed_cols, "reason")
 
     valid = checked.where(F.col("reason").isNull())
-    states = order_states(valid_versions(feed))
+    if states is None:
+        states = order_states(valid_versions(feed))
     conflicts = checked_broadcast(conflicting_orders(states))
     conflict_rows = (
         valid.join(
@@ -142,3 +143,20 @@ def quarantine_rows(feed: DataFrame) -> DataFrame:
 def business_row(df: DataFrame) -> DataFrame:
     """The 14 business columns of a sales DataFrame, in order."""
     return df.select(*BUSINESS_COLUMNS)
+
+
+def version_extremes(valid: DataFrame) -> DataFrame:
+    """(order_id, newest, newest_low): the two mergeable extremes of an order's valid versions."""
+    return order_states(valid).select("order_id", "newest", "newest_low")
+
+
+def merge_extremes(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Combine two extreme tables; the result is as if all their rows were aggregated at once.
+
+    The merge is associative, commutative and idempotent, so applying a landing file twice
+    or in another grouping leaves the admitted orders unchanged.
+    """
+    both = current.select("order_id", "newest", "newest_low").unionByName(
+        incoming.select("order_id", "newest", "newest_low")
+    )
+    return both.groupBy("order_id").agg(F.max("newest").alias("newest"), F.min("newest_low").alias("newest_low"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import is_iso_date, month_start, strict_iso_date, utc_day
 from orderlake.functions.money import round_money
 from orderlake.operators.admission import (
-    admitted_from_states,
     is_conflict,
     order_states,
     valid_versions,
@@ -31,7 +30,8 @@ DISTINCT_ESTIMATE_RSD = 0.005
 def _unpivot_counts(row: DataFrame, names: list[str], name_col: str, value_col: str) -> DataFrame:
     return row.select(
         F.explode(
-            F.array(*[F.struct(F.lit(n).alias(name_col), F.col(n).cast("bigint").alias(value_col)) for n in names])
+            F.array(*[F.struct(F.lit(n).alias(name_col), F.col(f"`{n}`").cast("bigint").alias(value_col))
+                      for n in names])
         ).alias("_kv")
     ).select("_kv.*")
 
@@ -90,25 +90,28 @@ def strict_rule_counts(feed: DataFrame) -> DataFrame:
 
 
 def orphan_keys(wh: Warehouse) -> DataFrame:
-    """Per foreign key, child rows whose key is null or missing from the parent table."""
-    checks = [
-        ("fact_sales.date_id", wh.fact_sales, "date_id", wh.dim_date),
-        ("fact_sales.region_id", wh.fact_sales, "region_id", wh.dim_region),
-        ("fact_sales.channel_id", wh.fact_sales, "channel_id", wh.dim_channel),
-        ("fact_sales.segment_id", wh.fact_sales, "segment_id", wh.dim_customer_segment),
-        ("fact_sales.product_id", wh.fact_sales, "product_id", wh.dim_product),
-        ("dim_product.category_id", wh.dim_product, "category_id", wh.dim_category),
+    """Per foreign key, child rows whose key is null or missing from the parent table.
+
+    The fact is scanned once: each parent's id set is size-checked and broadcast, joined on
+    with a presence flag, and all five fact keys are counted in a single aggregate.
+    """
+    fact_keys = [
+        ("fact_sales.date_id", "date_id", wh.dim_date),
+        ("fact_sales.region_id", "region_id", wh.dim_region),
+        ("fact_sales.channel_id", "channel_id", wh.dim_channel),
+        ("fact_sales.segment_id", "segment_id", wh.dim_customer_segment),
+        ("fact_sales.product_id", "product_id", wh.dim_product),
     ]
-    parts = []
-    for name, child, key, parent in checks:
-        ids = checked_broadcast(parent.select(F.col(key).alias("_key")).distinct())
-        missing = child.select(F.col(key).alias("_key")).join(ids, "_key", "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
-            F.lit(name).alias("foreign_key"), "orphan_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fact = wh.fact_sales.select(*[key for _, key, _ in fact_keys])
+    for _, key, parent in fact_keys:
+        ids = checked_broadcast(parent.select(key).distinct().withColumn(f"_has_{key}", F.lit(True)))
+        fact = fact.join(ids, key, "left")
+    counts = fact.agg(*[F.count_if(F.col(f"_has_{key}").isNull()).alias(name) for name, key, _ in fact_keys])
+    categories = checked_broadcast(wh.dim_category.select("category_id").distinct().withColumn("_has", F.lit(True)))
+    product_orphans = wh.dim_product.select("category_id").join(categories, "category_id", "left").agg(
+        F.count_if(F.col("_has").isNull()).alias("dim_product.category_id"))
+    names = [name for name, _, _ in fact_keys] + ["dim_product.category_id"]
+    return _unpivot_counts(counts.crossJoin(product_orphans), names, "foreign_key", "orphan_rows")
 
 
 def financial_rule_breaks(sales: DataFrame) -> DataFrame:
@@ -187,17 +190,3 @@ def monthly_distinct_estimate(feed: DataFrame, rsd: float = DISTINCT_ESTIMATE_RS
         )
     )
 
-
-__all__ = [
-    "admitted_from_states",
-    "bad_dates",
-    "duplicate_keys",
-    "file_audit",
-    "financial_rule_breaks",
-    "late_arrivals",
-    "monthly_distinct_estimate",
-    "null_violations",
-    "orphan_keys",
-    "restated_orders",
-    "strict_rule_counts",
-]

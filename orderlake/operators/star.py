@@ -87,11 +87,24 @@ def product_lookup(dim_product: DataFrame, dim_category: DataFrame) -> DataFrame
     )
 
 
+def value_dimensions(sales: DataFrame) -> dict[str, DataFrame]:
+    """The four value dimensions from one pass: distinct (field, value) pairs numbered per field."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(table).alias("_table"), F.col(source).alias("_name"))
+        for table, _, _, source in VALUE_DIMENSIONS
+    ]))
+    values = sales.select(pairs.alias("_p")).select("_p.*").where(F.col("_name").isNotNull()).distinct()
+    numbered = dense_number(values, ["_name"], "_id", group_col="_table").persist(StorageLevel.MEMORY_AND_DISK)
+    return {
+        table: numbered.where(F.col("_table") == table).select(F.col("_id").alias(id_col), F.col("_name").alias(name_col))
+        for table, id_col, name_col, _ in VALUE_DIMENSIONS
+    }
+
+
 def build_dimensions(sales: DataFrame) -> dict[str, DataFrame]:
     """The six dimension tables of the admitted orders, persisted for reuse."""
     dims: dict[str, DataFrame] = {"dim_date": date_dimension(sales)}
-    for table, id_col, name_col, source in VALUE_DIMENSIONS:
-        dims[table] = value_dimension(sales, source, id_col, name_col)
+    dims.update(value_dimensions(sales))
     dims["dim_product"] = product_dimension(sales, dims["dim_category"])
     return {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in dims.items()}
 
