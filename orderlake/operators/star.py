@@ -38,6 +38,11 @@ class Warehouse:
     dim_product: DataFrame
     fact_sales: DataFrame
 
+    def release(self) -> None:
+        """Drop the cached intermediate results the build persisted."""
+        for df in getattr(self, "_cached", []):
+            df.unpersist()
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 
@@ -131,7 +136,9 @@ def build_warehouse(sales: DataFrame) -> Warehouse:
     """The seven-table star schema of the admitted orders."""
     sales = sales.persist(StorageLevel.MEMORY_AND_DISK)
     dims = build_dimensions(sales)
-    return Warehouse(fact_sales=fact_table(sales, dims), **dims)
+    wh = Warehouse(fact_sales=fact_table(sales, dims), **dims)
+    wh._cached = [sales, *dims.values()]
+    return wh
 
 
 def sales_wide(wh: Warehouse) -> DataFrame:
