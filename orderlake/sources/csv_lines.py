@@ -21,8 +21,9 @@ from pyspark.errors import AnalysisException
 from orderlake.operators.joins import checked_broadcast
 from orderlake.schema import BUSINESS_COLUMNS, MEASURE_TYPES
 
-# One RFC 4180 field: a quoted field with doubled quotes inside, or unquoted text without commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One RFC 4180 field, starting at the line start or right after a comma: a quoted field with
+# doubled quotes inside that ends at a comma or the line end, or unquoted text without commas.
+_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 _BOM = "\ufeff"
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
@@ -36,7 +37,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     else the file's path. Raises ``FileNotFoundError`` naming the path when it is missing.
     """
     try:
-        files = spark.read.option("wholetext", "true").text(path)
+        files = spark.read.text(path, wholetext=True)
     except AnalysisException as err:
         raise FileNotFoundError(f"CSV input not found: {path}") from err
     name = F.col("file_name") if "file_name" in files.columns else F.col("_metadata.file_path")
@@ -106,3 +107,14 @@ def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *BUSINESS_COLUMNS)
     rejected = checked.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
     return accepted, rejected
+
+
+def load_csv_uploads(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """Read the upload files under ``path`` by header name; write rejected lines to a quarantine.
+
+    Returns the accepted rows (file_name, line_no and the 14 business columns). Rejected
+    lines are written with file, line number, text and reason, replacing earlier output.
+    """
+    accepted, rejected = parse_sales_lines(read_csv_lines(spark, path))
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    return accepted
