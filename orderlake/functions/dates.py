@@ -13,7 +13,7 @@ def strict_iso_date(text: Column) -> Column:
 
     ``2024-1-5``, ``2023-02-29``, a trailing space or a time part all give null.
     """
-    return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
 def is_iso_date(text: Column) -> Column:

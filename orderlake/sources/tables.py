@@ -15,9 +15,24 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread_small_input(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a table stored in fewer files than the session has cores.
+
+    A feed in one or two files is scanned by one or two tasks, leaving the validation and
+    the map side of every aggregation single-threaded. Partitioning by ``key`` (the order id)
+    spreads that work and already satisfies the per-order aggregation's distribution, so the
+    plan gains no extra exchange. A large table arrives in many files and is left alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw order feed, 16 columns, typed as the feed schema."""
-    return conform_feed(spark.read.parquet(table_path(data_dir, "order_feed")))
+    feed = conform_feed(spark.read.parquet(table_path(data_dir, "order_feed")))
+    return spread_small_input(spark, feed, "order_id")
 
 
 def read_selections(spark: SparkSession, data_dir: str) -> DataFrame:
