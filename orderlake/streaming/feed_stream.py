@@ -16,7 +16,6 @@ folder, so the sink is idempotent, and the checkpoint holds source offsets and s
 
 from __future__ import annotations
 
-import json
 import os
 
 import pandas as pd
@@ -34,10 +33,14 @@ from orderlake.schema import MEASURE_TYPES, ORDER_FEED, TEXT_COLUMNS, TOTAL, VER
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Changes carry version values as text; they are cast back to their types right after.
+# An order version travels to the state function as one JSON text built in the JVM, and its
+# changes come back the same way; the JSON holds exact decimals and dates as ISO text.
 CHANGE_SCHEMA = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("sign", T.IntegerType())]
-    + [T.StructField(c, T.StringType()) for c in VERSION_COLUMNS]
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("sign", T.IntegerType()),
+        T.StructField("version", T.StringType()),
+    ]
 )
 STATE_SCHEMA = T.StructType(
     [
@@ -47,37 +50,40 @@ STATE_SCHEMA = T.StructType(
         T.StructField("admitted", T.StringType()),
     ]
 )
-
-
-def _encode(row) -> str:
-    return json.dumps([None if v is None else str(v) for v in row])
+VERSION_SCHEMA = T.StructType(
+    [T.StructField("order_date", T.DateType())]
+    + [T.StructField(c, T.StringType()) for c in TEXT_COLUMNS]
+    + [T.StructField(c, MEASURE_TYPES[c]) for c in MEASURE_TYPES]
+)
 
 
 def track_admitted(key, batches, state):
-    """Fold one order's new valid rows into its state; yield signed changes of its admitted version."""
+    """Fold one order's new valid rows into its state; yield signed changes of its admitted version.
+
+    The state is the latest ingested_at seen and the least and greatest version text landed
+    at that instant; the order is admitted while those two agree.
+    """
     if state.exists:
         latest, low, high, admitted = state.get
     else:
         latest, low, high, admitted = None, None, None, None
     for pdf in batches:
-        micros = pdf["_micros"].tolist()
-        versions = pdf[VERSION_COLUMNS].itertuples(index=False, name=None)
-        for ts, version in zip(micros, versions):
-            code = _encode(version)
+        for ts, code in zip(pdf["_micros"].tolist(), pdf["version"].tolist()):
             if latest is None or ts > latest:
                 latest, low, high = ts, code, code
             elif ts == latest:
                 low, high = min(low, code), max(high, code)
     now = low if low == high else None
     state.update((latest, low, high, now))
-    rows = []
     if admitted != now:
+        signs, versions = [], []
         if admitted is not None:
-            rows.append([key[0], -1, *json.loads(admitted)])
+            signs.append(-1)
+            versions.append(admitted)
         if now is not None:
-            rows.append([key[0], 1, *json.loads(now)])
-    if rows:
-        yield pd.DataFrame(rows, columns=["order_id", "sign", *VERSION_COLUMNS])
+            signs.append(1)
+            versions.append(now)
+        yield pd.DataFrame({"order_id": [key[0]] * len(signs), "sign": signs, "version": versions})
 
 
 def read_landing(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
@@ -95,14 +101,13 @@ def admitted_changes(feed_stream: DataFrame) -> DataFrame:
     valid = valid_versions(feed_stream).select(
         "order_id",
         F.unix_micros("ingested_at").alias("_micros"),
-        *[F.col(c).cast("string").alias(c) for c in VERSION_COLUMNS],
+        F.to_json(F.struct(*VERSION_COLUMNS)).alias("version"),
     )
     changes = valid.groupBy("order_id").applyInPandasWithState(
         track_admitted, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    typed = [F.col("order_date").cast("date").alias("order_date")] + [F.col(c) for c in TEXT_COLUMNS]
-    typed += [F.col(c).cast(MEASURE_TYPES[c]).alias(c) for c in MEASURE_TYPES]
-    return changes.select("order_id", "sign", *typed)
+    typed = changes.select("order_id", "sign", F.from_json("version", VERSION_SCHEMA).alias("_v"))
+    return typed.select("order_id", "sign", *[F.col(f"_v.{c}").alias(c) for c in VERSION_COLUMNS])
 
 
 def rejected_rows(feed_stream: DataFrame) -> DataFrame:
