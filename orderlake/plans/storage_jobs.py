@@ -255,7 +255,7 @@ def _committed(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def upsert_feed(spark: SparkSession, feed: DataFrame, root: str, files_per_commit: int = 1,
-                max_commits: int | None = None) -> DataFrame:
+                max_commits: int | None = None, target_commits: int | None = None) -> DataFrame:
     """Merge the feed into the warehouse at ``root`` one landing file at a time, in landing order.
 
     Files are applied in order of their earliest ``ingested_at`` (ties by name). Each commit
@@ -263,11 +263,14 @@ def upsert_feed(spark: SparkSession, feed: DataFrame, root: str, files_per_commi
     extremes), quarantines their invalid rows, rebuilds the warehouse tables from the new
     state, and finally records the files it applied. A restart reads that record and goes on
     after the last committed file; a file applied twice changes nothing, because the merge is
-    idempotent. ``max_commits`` stops early, as a stop would. Returns the admitted orders of
-    the current state.
+    idempotent. ``max_commits`` stops early, as a stop would. ``target_commits`` sizes the
+    commits so the whole feed takes about that many. Returns the admitted orders of the
+    current state.
     """
     feed = admission.conform_feed(feed)
     order = landing_order(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    if target_commits:
+        files_per_commit = max(files_per_commit, -(-order.count() // target_commits))
     commits_done = 0
     while max_commits is None or commits_done < max_commits:
         committed = _committed(spark, root)
@@ -361,8 +364,8 @@ def dashboard_explore(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a warehouse landing file by landing file; the final admitted orders.
 
-    Files are grouped 256 to a commit here; the merged state after a commit is the same as
-    after applying its files one by one.
+    Files are applied in landing order and grouped into about eight commits; the merged
+    state after a commit is the same as after applying its files one by one.
     """
-    return upsert_feed(spark, read_order_feed(spark, data_dir), run_folder(spark, "upsert"), files_per_commit=256)
+    return upsert_feed(spark, read_order_feed(spark, data_dir), run_folder(spark, "upsert"), target_commits=8)
 

@@ -78,15 +78,24 @@ def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.array_position(F.col("_header"), c).cast("int").alias(f"_pos_{c}") for c in BUSINESS_COLUMNS],
     )
     body = lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
-    joined = body.join(checked_broadcast(headers), "file_name", "left").withColumn("_raw", _fields(F.col("line")))
-
-    def field(c: str) -> Column:
-        return F.element_at(F.col("_raw"), F.col(f"_pos_{c}"))
+    joined = (
+        body.join(checked_broadcast(headers), "file_name", "left")
+        .withColumn("_raw", _fields(F.col("line")))
+        .withColumn("_text", F.transform(F.col("_raw"), _unquote))
+    )
+    # A header lacking a column gives position 0; such files are rejected whole below.
+    texts = {
+        c: F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_text"), F.col(f"_pos_{c}")))
+        for c in BUSINESS_COLUMNS
+    }
+    bound = joined.select("file_name", "line_no", "line", "_raw", "_header",
+                          *[F.col(f"_pos_{c}") for c in BUSINESS_COLUMNS],
+                          *[texts[c].alias(f"_t_{c}") for c in BUSINESS_COLUMNS])
 
     typed = {}
     bad_number = F.lit(False)
     for c in BUSINESS_COLUMNS:
-        text = _unquote(field(c))
+        text = F.col(f"_t_{c}")
         if c == "order_id" or c in MEASURE_TYPES:
             value = text.try_cast("bigint" if c == "order_id" else MEASURE_TYPES[c].simpleString())
             bad_number = bad_number | (text.isNotNull() & value.isNull())
@@ -101,7 +110,7 @@ def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.size("_raw") != F.size("_header"), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
     )
-    checked = joined.select(
+    checked = bound.select(
         "file_name", "line_no", "line", reason.alias("reason"), *[typed[c].alias(c) for c in BUSINESS_COLUMNS]
     )
     accepted = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *BUSINESS_COLUMNS)
