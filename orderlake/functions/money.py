@@ -68,6 +68,17 @@ def round_money(amount: Column) -> Column:
     return F.round(amount, 2).cast(TOTAL)
 
 
+def derive_financials(units: Column, price: Column, discount: Column, cost: Column) -> dict[str, Column]:
+    """Measures derived from an order's inputs, each rounded to cents before the next uses it.
+
+    gross = units × price; net = gross × (1 − discount), halves away from zero; profit =
+    net − cost. Cost is taken as given, because its ratio to gross is not stored.
+    """
+    gross = F.round(units * price, 2)
+    net = F.round(gross * (F.lit(1) - discount), 2)
+    return {"gross_revenue": gross, "net_revenue": net, "profit": net - cost}
+
+
 def ratio_or_zero(numerator: Column, denominator: Column, factor: float = 1.0) -> Column:
     """Unrounded factor × numerator ÷ denominator as a double; 0.0 when the denominator is 0."""
     num = numerator.cast("double") * F.lit(factor)

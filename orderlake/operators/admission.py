@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import strict_iso_date
 from orderlake.operators.joins import checked_broadcast
-from orderlake.schema import BUSINESS_COLUMNS, MEASURE_COLUMNS, ORDER_FEED, TEXT_COLUMNS, VERSION_COLUMNS
+from orderlake.schema import MEASURE_COLUMNS, ORDER_FEED, TEXT_COLUMNS, VERSION_COLUMNS
 
 # Quarantine reasons, in the order they are tested; the first that applies is reported.
 REASONS = ["null_order_id", "bad_order_date", "null_text", "null_measure", "conflict"]
@@ -140,11 +140,6 @@ def quarantine_rows(feed: DataFrame, states: DataFrame | None = None) -> DataFra
     return invalid.unionByName(conflict_rows)
 
 
-def business_row(df: DataFrame) -> DataFrame:
-    """The 14 business columns of a sales DataFrame, in order."""
-    return df.select(*BUSINESS_COLUMNS)
-
-
 def version_extremes(valid: DataFrame) -> DataFrame:
     """(order_id, newest, newest_low): the two mergeable extremes of an order's valid versions."""
     return order_states(valid).select("order_id", "newest", "newest_low")

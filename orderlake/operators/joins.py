@@ -22,8 +22,3 @@ def checked_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> D
         return F.broadcast(side)
     return side
 
-
-def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting the lookup when its size allows."""
-    return big.join(checked_broadcast(lookup, max_rows), on, how)

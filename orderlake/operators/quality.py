@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import is_iso_date, month_start, strict_iso_date, utc_day
-from orderlake.functions.money import round_money
+from orderlake.functions.money import derive_financials
 from orderlake.operators.admission import (
     is_conflict,
     order_states,
@@ -116,12 +116,15 @@ def orphan_keys(wh: Warehouse) -> DataFrame:
 
 def financial_rule_breaks(sales: DataFrame) -> DataFrame:
     """(order_id, rule) for each admitted order and each derivation rule its measures break."""
-    gross = F.col("units_sold") * F.col("unit_price")
-    net = round_money(F.col("gross_revenue") * (F.lit(1) - F.col("discount_pct")))
+    # Each rule is checked on the stored value of its own input, so one broken measure does
+    # not also flag the measures derived from it.
+    gross = derive_financials(F.col("units_sold"), F.col("unit_price"), F.col("discount_pct"), F.col("cost"))
+    net = derive_financials(F.lit(1), F.col("gross_revenue"), F.col("discount_pct"), F.col("cost"))
+    profit = F.col("net_revenue") - F.col("cost")
     rules = F.array(
-        F.when(F.col("gross_revenue") != gross, F.lit("gross")),
-        F.when(F.col("net_revenue") != net, F.lit("net")),
-        F.when(F.col("profit") != F.col("net_revenue") - F.col("cost"), F.lit("profit")),
+        F.when(F.col("gross_revenue") != gross["gross_revenue"], F.lit("gross")),
+        F.when(F.col("net_revenue") != net["net_revenue"], F.lit("net")),
+        F.when(F.col("profit") != profit, F.lit("profit")),
         F.when((F.col("discount_pct") < 0) | (F.col("discount_pct") > 1), F.lit("discount_range")),
     )
     return sales.select("order_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))

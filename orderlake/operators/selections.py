@@ -22,6 +22,9 @@ Matching never pairs every order with every selection. Instead:
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +45,37 @@ KEY_COLUMNS = [c for _, c in FILTER_FIELDS]
 PREVIEW_ROWS = 200
 
 
+@dataclass(frozen=True)
+class SalesFilter:
+    """One dashboard selection as a single Column predicate over the orders.
+
+    Both date bounds are inclusive and required; a list of None means no restriction; an
+    empty list or an unknown value matches nothing; text matches exactly.
+    """
+
+    start: dt.date | None
+    end: dt.date | None
+    regions: tuple[str, ...] | None = None
+    channels: tuple[str, ...] | None = None
+    categories: tuple[str, ...] | None = None
+    segments: tuple[str, ...] | None = None
+
+    def predicate(self) -> Column:
+        if self.start is None or self.end is None or self.start > self.end:
+            return F.lit(False)
+        cond = F.col("order_date").between(F.lit(self.start), F.lit(self.end))
+        for (list_name, column), values in zip(FILTER_FIELDS, (self.regions, self.channels, self.categories,
+                                                                self.segments)):
+            if values is not None:
+                kept = [v for v in values if v is not None]
+                cond = cond & (F.col(column).isin(kept) if kept else F.lit(False))
+        return cond
+
+    def apply(self, sales: DataFrame) -> DataFrame:
+        """The orders this selection matches; the predicate reaches the Parquet scan."""
+        return sales.where(self.predicate())
+
+
 def _allowed(list_col: str) -> Column:
     """Values a list admits: [null] (any) for a null list, else its distinct non-null values."""
     values = F.col(list_col)

@@ -27,7 +27,6 @@ _FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 _BOM = "\ufeff"
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
-REJECT_REASONS = ["missing_columns", "field_count", "bad_number"]
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -65,6 +65,7 @@ def test_first_reason_is_reported_and_repeats_are_listed_each_time(spark):
         feed_row(12, cost=None),
     ]
     q = admission.quarantine_rows(make_feed(spark, rows)).collect()
+    assert {r.reason for r in q} <= set(admission.REASONS)
     assert sorted((r.order_id or 0, r.reason) for r in q) == [
         (0, "null_order_id"), (10, "bad_order_date"), (11, "null_text"), (12, "null_measure"), (12, "null_measure")
     ]

@@ -81,3 +81,23 @@ def test_sketch_estimate_is_exact_zero_for_empty_and_close_otherwise(spark, six_
     res = results(spark, six_feed, [(1, *ALL, None, None, None, None, None), (2, *ALL, [], None, None, None, None)])
     got = {r.selection_id: r.approx_orders for r in res.approx_kpis().collect()}
     assert got[2] == 0.0 and abs(got[1] - 6) <= 0.12
+
+
+def test_equi_join_matching_equals_one_predicate_per_selection(spark, data_root):
+    """The batched matcher against a plain filter per selection, over the saved selections."""
+    import os
+
+    from orderlake.operators.selections import SalesFilter
+    from orderlake.sources.tables import read_order_feed, read_selections
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    sales = admission.admitted_orders(read_order_feed(spark, data_dir)).persist()
+    sels = read_selections(spark, data_dir)
+    batched = {}
+    for r in SelectionResults(sales, sels).matches().collect():
+        batched.setdefault(r.selection_id, set()).add(r.order_id)
+    for s in sels.collect():
+        f = SalesFilter(s.start_date, s.end_date, *(None if v is None else tuple(v)
+                                                     for v in (s.regions, s.channels, s.categories, s.segments)))
+        one = {r.order_id for r in f.apply(sales).select("order_id").collect()}
+        assert one == batched.get(s.selection_id, set()), s.label
