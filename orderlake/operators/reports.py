@@ -88,6 +88,26 @@ def category_performance(sales: DataFrame) -> DataFrame:
     )
 
 
+def product_performance(sales: DataFrame) -> DataFrame:
+    """Per (category, product): revenue, profit, units sold and margin, report rounding.
+
+    A product name sold under two categories is two products, as in the product dimension.
+    """
+    agg = sales.groupBy("category", "product_name").agg(
+        total("net_revenue").alias("_revenue"),
+        total("profit").alias("_profit"),
+        F.sum(F.col("units_sold").cast("bigint")).alias("units_sold"),
+    )
+    return agg.select(
+        "category",
+        "product_name",
+        round_money(F.col("_revenue")).alias("revenue"),
+        round_money(F.col("_profit")).alias("profit"),
+        "units_sold",
+        margin_pct(F.col("_profit"), F.col("_revenue")).alias("margin_pct"),
+    )
+
+
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Per order date with orders: exact net revenue, profit and order count."""
     return sales.groupBy("order_date").agg(

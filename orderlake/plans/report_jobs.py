@@ -92,6 +92,13 @@ SELECT month, strftime(make_date(2000, month, 1), '%b') AS month_name,
 FROM m
 """)
 
+PRODUCT_PERFORMANCE_SQL = _with(f""",
+p AS (SELECT category, product_name, sum(net_revenue) AS revenue, sum(profit) AS profit,
+             CAST(sum(units_sold) AS BIGINT) AS units_sold FROM admitted GROUP BY 1, 2)
+SELECT category, product_name, revenue, profit, units_sold, {_margin_sql('profit', 'revenue')} AS margin_pct
+FROM p
+""")
+
 DAILY_REVENUE_SQL = _with("""
 SELECT order_date, sum(net_revenue) AS net_revenue, sum(profit) AS profit, count(*) AS orders
 FROM admitted GROUP BY 1
@@ -287,6 +294,11 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_performance(_sales(spark, data_dir))
 
 
+def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, units and margin per product within its category."""
+    return reports.product_performance(_sales(spark, data_dir))
+
+
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average daily net revenue per calendar month, all years pooled."""
     return reports.seasonality_profile(_sales(spark, data_dir))

@@ -25,6 +25,7 @@ CASES = [
     (report_jobs.monthly_performance_basic, report_jobs.MONTHLY_PERFORMANCE_BASIC_SQL),
     (report_jobs.region_performance, report_jobs.REGION_PERFORMANCE_SQL),
     (report_jobs.category_performance, report_jobs.CATEGORY_PERFORMANCE_SQL),
+    (report_jobs.product_performance, report_jobs.PRODUCT_PERFORMANCE_SQL),
     (report_jobs.seasonality_profile, report_jobs.SEASONALITY_PROFILE_SQL),
     (report_jobs.daily_revenue, report_jobs.DAILY_REVENUE_SQL),
     (report_jobs.monthly_outliers, report_jobs.MONTHLY_OUTLIERS_SQL),
