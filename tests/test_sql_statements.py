@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its SQL statement, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ def data_dir(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_dir, job, sql):
+def test_job_matches_its_sql(spark, data_dir, job, sql):
     got = job(spark, data_dir)
     expected = duck(data_dir, sql)
     assert bag(got.collect()) == bag(expected)
