@@ -23,8 +23,9 @@ from orderlake.operators.joins import checked_broadcast
 from orderlake.operators.star import Warehouse
 from orderlake.schema import BUSINESS_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS, VERSION_COLUMNS
 
-# Relative standard deviation of the distinct-order estimate in feed monitoring (≈0.5%).
-DISTINCT_ESTIMATE_RSD = 0.005
+# Size of the HyperLogLog sketches estimating distinct orders: 2^16 buckets, about 0.4%
+# relative standard error, so the 2% tolerance sits near five standard errors.
+SKETCH_LG_K = 16
 
 
 def _unpivot_counts(row: DataFrame, names: list[str], name_col: str, value_col: str) -> DataFrame:
@@ -176,11 +177,11 @@ def late_arrivals(admitted_with_ingest: DataFrame, late_after_days: int = 7) ->
     )
 
 
-def monthly_distinct_estimate(feed: DataFrame, rsd: float = DISTINCT_ESTIMATE_RSD) -> DataFrame:
+def monthly_distinct_estimate(feed: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
     """Per month of valid order dates in the raw feed: exact rows and estimated distinct order ids.
 
-    The estimate is a HyperLogLog++ sketch merged map-side, so a month's distinct ids never
-    have to meet in one task.
+    The estimate is a HyperLogLog sketch built per task and merged after the shuffle, so a
+    month's distinct ids never have to meet in one task.
     """
     day = strict_iso_date(F.col("order_date"))
     return (
@@ -189,7 +190,8 @@ def monthly_distinct_estimate(feed: DataFrame, rsd: float = DISTINCT_ESTIMATE_RS
         .groupBy(month_start(F.col("_day")).alias("month_start"))
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_distinct_orders"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).cast("double")
+            .alias("approx_distinct_orders"),
         )
     )
 
