@@ -101,7 +101,7 @@ def load_feed(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     Returns (table_name, row_count) for the seven tables and the quarantine. The per-order
     states are computed once and reused by admission and quarantine.
     """
-    states = admission.order_states(admission.valid_versions(feed)).persist(StorageLevel.MEMORY_AND_DISK)
+    states = admission.version_extremes(admission.valid_versions(feed)).persist(StorageLevel.MEMORY_AND_DISK)
     quarantine = admission.quarantine_rows(feed, states)
     wh = star.build_warehouse(admission.admitted_from_states(states))
     audit = write_warehouse(spark, wh, root, quarantine)
