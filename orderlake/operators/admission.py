@@ -71,6 +71,21 @@ def _version() -> Column:
     return F.struct(*[F.col(c) for c in VERSION_COLUMNS])
 
 
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition rows by ``key`` when they come from fewer files than the session has cores.
+
+    A feed in one or two files is scanned by one or two tasks, which would leave the per-order
+    aggregation's map side single-threaded. Partitioning by the order id spreads that work and
+    already satisfies the aggregation's distribution, so the plan gains no exchange. A large
+    feed arrives in many files and keeps the plain plan with its map-side combine.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if files and len(files) < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def order_states(valid: DataFrame) -> DataFrame:
     """One row per order id summarising its valid versions.
 
@@ -80,7 +95,7 @@ def order_states(valid: DataFrame) -> DataFrame:
     version over all valid rows. Unused columns are pruned by the optimizer.
     """
     ts_micros = F.unix_micros(F.col("ingested_at"))
-    return valid.groupBy("order_id").agg(
+    return spread_small_input(valid, "order_id").groupBy("order_id").agg(
         F.max(F.struct(F.col("ingested_at").alias("ts"), _version().alias("v"))).alias("newest"),
         F.min(F.struct((-ts_micros).alias("neg_ts"), _version().alias("v"))).alias("newest_low"),
         F.min("ingested_at").alias("first_ingested_at"),
