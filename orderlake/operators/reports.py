@@ -16,10 +16,34 @@ from orderlake.functions.money import average_per, margin_pct, round_money, tota
 from orderlake.operators.outliers import DEFAULT_THRESHOLD, zscore_outliers
 from orderlake.schema import TOTAL
 
+# Column of a report cube holding how many orders each cube row stands for.
+ORDER_COUNT = "order_count"
 
-def _kpis(grouped_or_df, keys: list[str]) -> DataFrame:
+
+def report_cube(sales: DataFrame) -> DataFrame:
+    """Orders pre-aggregated per (order_date, region, category): sums and order counts.
+
+    Every report below accepts this cube in place of order rows, so a batch of reports scans
+    the orders once and then works on a table bounded by days × regions × categories.
+    """
+    return sales.groupBy("order_date", "region", "category").agg(
+        total("net_revenue").alias("net_revenue"),
+        total("profit").alias("profit"),
+        F.sum(F.col("units_sold").cast("bigint")).alias("units_sold"),
+        F.count(F.lit(1)).alias(ORDER_COUNT),
+    )
+
+
+def _order_count(df: DataFrame):
+    """Orders per row: the cube's count, or one for order rows."""
+    if ORDER_COUNT in df.columns:
+        return F.coalesce(F.sum(ORDER_COUNT), F.lit(0)).cast("bigint")
+    return F.count(F.lit(1))
+
+
+def _kpis(grouped_or_df, keys: list[str], source: DataFrame) -> DataFrame:
     agg = grouped_or_df.agg(
-        F.count(F.lit(1)).alias("total_orders"),
+        _order_count(source).alias("total_orders"),
         total("net_revenue").alias("_revenue"),
         total("profit").alias("_profit"),
     )
@@ -35,12 +59,12 @@ def _kpis(grouped_or_df, keys: list[str]) -> DataFrame:
 
 def kpi_summary(sales: DataFrame) -> DataFrame:
     """One row: order count, revenue, profit, average order value and margin, rounded."""
-    return _kpis(sales, [])
+    return _kpis(sales, [], sales)
 
 
 def yearly_kpi_summary(sales: DataFrame) -> DataFrame:
     """The headline KPIs for each year of order dates."""
-    return _kpis(sales.groupBy(F.year("order_date").alias("year")), ["year"])
+    return _kpis(sales.groupBy(F.year("order_date").alias("year")), ["year"], sales)
 
 
 def monthly_performance(sales: DataFrame, with_margin: bool = True) -> DataFrame:
@@ -48,7 +72,7 @@ def monthly_performance(sales: DataFrame, with_margin: bool = True) -> DataFrame
     agg = sales.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         total("net_revenue").alias("_revenue"),
         total("profit").alias("_profit"),
-        F.count(F.lit(1)).alias("orders"),
+        _order_count(sales).cast("bigint").alias("orders"),
     )
     cols = [
         "year",
@@ -113,7 +137,7 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy("order_date").agg(
         total("net_revenue").alias("net_revenue"),
         total("profit").alias("profit"),
-        F.count(F.lit(1)).alias("orders"),
+        _order_count(sales).cast("bigint").alias("orders"),
     )
 
 

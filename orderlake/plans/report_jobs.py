@@ -316,7 +316,7 @@ def monthly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data behind the report's four charts, as labelled points."""
-    sales = _sales(spark, data_dir).persist()
+    sales = reports.report_cube(_sales(spark, data_dir)).persist()
     return reports.report_chart_series(
         reports.monthly_performance(sales),
         reports.region_performance(sales),

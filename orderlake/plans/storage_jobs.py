@@ -163,7 +163,7 @@ def export_reports(spark: SparkSession, root: str, out: str) -> DataFrame:
     Fails naming the path when the warehouse is missing or has no completion marker.
     Returns (report_name, row_count) for the six reports.
     """
-    sales = warehouse_sales_wide(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    sales = reports.report_cube(warehouse_sales_wide(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     monthly = reports.monthly_performance(sales).persist()
     regions = reports.region_performance(sales).persist()
     categories = reports.category_performance(sales).persist()

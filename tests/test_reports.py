@@ -26,6 +26,8 @@ def test_kpi_summary(six_feed):
 def test_kpi_summary_of_no_orders(spark, six_feed):
     (r,) = rows(reports.kpi_summary(sales(six_feed).limit(0)))
     assert r == (0, None, None, None, None)
+    (c,) = rows(reports.kpi_summary(reports.report_cube(sales(six_feed).limit(0))))
+    assert c == (0, None, None, None, None)
 
 
 def test_monthly_performance_has_no_empty_months_and_null_margin_on_zero_revenue(six_feed):
@@ -98,3 +100,12 @@ def test_margin_rounds_half_away_from_zero(spark):
         "r decimal(22,2), p decimal(22,2)")
     got = [r[0] for r in df.select(margin_pct(F.col("p"), F.col("r"))).collect()]
     assert got == [Decimal("12.50"), Decimal("33.33"), Decimal("-66.67")]
+
+
+def test_reports_from_the_cube_equal_reports_from_orders(six_feed):
+    s = sales(six_feed)
+    cube = reports.report_cube(s)
+    for report in (reports.kpi_summary, reports.yearly_kpi_summary, reports.monthly_performance,
+                   reports.region_performance, reports.category_performance, reports.seasonality_profile,
+                   reports.daily_revenue):
+        assert sorted(report(cube).collect()) == sorted(report(s).collect()), report.__name__
