@@ -61,10 +61,11 @@ class SalesFilter:
     segments: tuple[str, ...] | None = None
 
     def predicate(self) -> Column:
+        """The selection as one boolean Column over order_date and the four text columns."""
         if self.start is None or self.end is None or self.start > self.end:
             return F.lit(False)
         cond = F.col("order_date").between(F.lit(self.start), F.lit(self.end))
-        for (list_name, column), values in zip(FILTER_FIELDS, (self.regions, self.channels, self.categories,
+        for (_, column), values in zip(FILTER_FIELDS, (self.regions, self.channels, self.categories,
                                                                 self.segments)):
             if values is not None:
                 kept = [v for v in values if v is not None]
@@ -167,6 +168,7 @@ class SelectionResults:
 
     @property
     def cells(self) -> DataFrame:
+        """Daily cube cells inside each selection, computed once and kept for the results."""
         if self._cells is None:
             self._cells = selected_cells(daily_cube(self.sales), self.selections).persist()
         return self._cells

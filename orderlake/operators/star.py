@@ -44,6 +44,7 @@ class Warehouse:
             df.unpersist()
 
     def tables(self) -> dict[str, DataFrame]:
+        """The seven tables by name, dimensions first."""
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 
     def register(self, spark: SparkSession) -> None:

@@ -12,6 +12,7 @@ from orderlake.schema import SELECTIONS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named Parquet table in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

@@ -72,6 +72,7 @@ def current_version(spark: SparkSession, root: str) -> tuple[str, dict[str, int]
 
 
 def has_complete_warehouse(spark: SparkSession, root: str) -> bool:
+    """True when ``root`` holds a load with its completion marker."""
     try:
         current_version(spark, root)
     except WarehouseMissing:
@@ -116,6 +117,7 @@ def write_warehouse(spark: SparkSession, wh: Warehouse, root: str,
 
 
 def audit_frame(spark: SparkSession, counts: dict[str, int], names: list[str] | None = None) -> DataFrame:
+    """(table_name, row_count) rows for the given counts, in ``names`` order."""
     names = names or list(counts)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame([(n, int(counts[n])) for n in names], schema)
@@ -131,6 +133,7 @@ def open_warehouse(spark: SparkSession, root: str, register: bool = True) -> War
 
 
 def open_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected feed rows stored with the newest committed load."""
     version, _ = current_version(spark, root)
     return spark.read.parquet(_table_path(root, version, QUARANTINE_TABLE))
 

@@ -128,6 +128,7 @@ def _signed_sums(grouped) -> DataFrame:
 
 
 def daily_view(changes: DataFrame) -> DataFrame:
+    """Net revenue, profit and orders per order date with admitted orders."""
     sums = _signed_sums(changes.groupBy("order_date"))
     return sums.where(F.col("_orders") > 0).select(
         "order_date", F.col("_rev").alias("net_revenue"), F.col("_prof").alias("profit"),
@@ -136,6 +137,7 @@ def daily_view(changes: DataFrame) -> DataFrame:
 
 
 def monthly_view(changes: DataFrame) -> DataFrame:
+    """The monthly report over the admitted orders; a month left without orders drops out."""
     sums = _signed_sums(changes.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")))
     return sums.where(F.col("_orders") > 0).select(
         "year",
@@ -149,6 +151,7 @@ def monthly_view(changes: DataFrame) -> DataFrame:
 
 
 def kpi_view(changes: DataFrame) -> DataFrame:
+    """The headline KPIs over the admitted orders, with the report's rounding and null rules."""
     sums = _signed_sums(changes.groupBy())
     some = F.col("_orders") > 0
     return sums.select(
