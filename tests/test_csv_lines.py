@@ -44,3 +44,26 @@ def test_accepted_and_rejected_lines(spark):
     reasons = {(r.file_name, r.line_no): r.reason for r in rejected.collect()}
     assert reasons == {("a.csv", 5): "bad_number", ("a.csv", 6): "field_count", ("a.csv", 7): "field_count",
                        ("c.csv", 2): "missing_columns"}
+
+
+def test_reading_upload_files_and_missing_path(spark, tmp_path):
+    import os
+
+    import pytest
+
+    from orderlake.sources.csv_lines import load_csv_uploads
+
+    root = tmp_path / "uploads"
+    os.makedirs(root / "file_name=a.csv")
+    os.makedirs(root / "file_name=c.csv")
+    # Made-up export files: one with a byte-order mark and CRLF line ends, one lacking columns.
+    (root / "file_name=a.csv" / "part-0.csv").write_bytes(("\r\n".join(LINES["a.csv"]) + "\r\n").encode("utf-8"))
+    (root / "file_name=c.csv" / "part-0.csv").write_text("\n".join(LINES["c.csv"]) + "\n", encoding="utf-8")
+    rejected_path = str(tmp_path / "rejected")
+    accepted = load_csv_uploads(spark, str(root), rejected_path)
+    assert sorted((r.file_name, r.line_no) for r in accepted.collect()) == [("a.csv", 2), ("a.csv", 3), ("a.csv", 8)]
+    rejected = {(r.file_name, r.line_no): r.reason for r in spark.read.parquet(rejected_path).collect()}
+    assert rejected == {("a.csv", 5): "bad_number", ("a.csv", 6): "field_count", ("a.csv", 7): "field_count",
+                        ("c.csv", 2): "missing_columns"}
+    with pytest.raises(FileNotFoundError, match="no-such-folder"):
+        load_csv_uploads(spark, str(tmp_path / "no-such-folder"), rejected_path)
