@@ -85,9 +85,9 @@ def strict_rule_counts(feed: DataFrame) -> DataFrame:
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in TEXT_COLUMNS],
         F.count_if(measure_null).alias("null_measure"),
     )
-    names = ["null_order_id", "bad_order_date", *[f"null_{c}" for c in TEXT_COLUMNS], "null_measure",
-             "repeated_order_id"]
-    return _unpivot_counts(row_counts.crossJoin(repeated), names, "rule", "violating_rows")
+    names = ["null_order_id", "bad_order_date", *[f"null_{c}" for c in TEXT_COLUMNS], "null_measure"]
+    return _unpivot_counts(row_counts, names, "rule", "violating_rows").unionByName(
+        _unpivot_counts(repeated, ["repeated_order_id"], "rule", "violating_rows"))
 
 
 def orphan_keys(wh: Warehouse) -> DataFrame:
@@ -111,8 +111,9 @@ def orphan_keys(wh: Warehouse) -> DataFrame:
     categories = checked_broadcast(wh.dim_category.select("category_id").distinct().withColumn("_has", F.lit(True)))
     product_orphans = wh.dim_product.select("category_id").join(categories, "category_id", "left").agg(
         F.count_if(F.col("_has").isNull()).alias("dim_product.category_id"))
-    names = [name for name, _, _ in fact_keys] + ["dim_product.category_id"]
-    return _unpivot_counts(counts.crossJoin(product_orphans), names, "foreign_key", "orphan_rows")
+    names = [name for name, _, _ in fact_keys]
+    return _unpivot_counts(counts, names, "foreign_key", "orphan_rows").unionByName(
+        _unpivot_counts(product_orphans, ["dim_product.category_id"], "foreign_key", "orphan_rows"))
 
 
 def financial_rule_breaks(sales: DataFrame) -> DataFrame:
