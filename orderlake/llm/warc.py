@@ -2,8 +2,8 @@
 
 Records whose payload digest occurs more than once are resolved to one original: that one is
 written as a ``response`` record, the others as ``revisit`` records that refer to it. Archives
-are plain WARC 1.1 text written and read by Spark's text source, so any store that Spark
-reaches will do and a large archive is read in splits.
+are gzipped WARC 1.1 files written and read by Spark's text source, so any store that Spark
+reaches will do. A file holds what one task wrote, and records are read one by one.
 
 Every record names the archive's warcinfo record right after the version line. That line is
 unique to one archive and cannot occur in a payload written before it existed, so the reader
@@ -104,7 +104,7 @@ def write_archives(resolved: DataFrame, path: str) -> str:
         F.lit(f"{CRLF}Content-Type: application/warc-fields{CRLF}Content-Length: {len(info)}{BLANK}{info}"),
     ).alias("value"))
     records = resolved.select(_record_text(archive_id).alias("value"))
-    records.unionAll(about).write.option("lineSep", BLANK).text(path)
+    records.unionAll(about).write.option("lineSep", BLANK).text(path, compression="gzip")
     return archive_id
 
 
