@@ -40,11 +40,15 @@ BLOCK_BYTES = 24 << 20
 #: The token after the last word of a text. No word can hold a line break.
 END = b"\n"
 
-BLOCK_WORDS = "block long, word string, n_train long, docs array<int>, ids array<long>, trained array<boolean>"
+BLOCK_WORDS = "block long, word string, n_train long, docs binary, ids array<long>, trained array<boolean>"
 
 
 def _word_table(block: int, ids: list[pa.Array], train: np.ndarray, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """The words of a block, each with the documents that it occurs in (once per occurrence)."""
+    """The words of a block, each with the numbers of the documents that it occurs in.
+
+    ``docs`` packs them as 32-bit numbers, once per occurrence and in order: Spark then moves one
+    block of bytes per word, not millions of array elements.
+    """
     vocabulary: dict[bytes, int] = {END: 0}
     number = vocabulary.setdefault
     tokens, lengths = [], []
@@ -67,7 +71,8 @@ def _word_table(block: int, ids: list[pa.Array], train: np.ndarray, texts: list[
             pa.array(np.full(b - a, block)),
             pa.array(words[a:b], pa.binary()).cast(pa.string()),
             pa.array(n_train[a:b]),
-            pa.ListArray.from_arrays(ends[a:b + 1] - ends[a], docs[ends[a]:ends[b]]),
+            pa.Array.from_buffers(pa.binary(), b - a, [
+                None, pa.py_buffer(4 * (ends[a:b + 1] - ends[a])), pa.py_buffer(docs[ends[a]:ends[b]])]),
             only_first(pa.concat_arrays(ids).to_pylist() if a == 0 else None, pa.int64()),
             only_first(train.tolist(), pa.bool_()),
         ], ["block", "word", "n_train", "docs", "ids", "trained"])
@@ -246,8 +251,8 @@ def _summed_blocks(found: DataFrame) -> DataFrame:
 
     def compute(table: pa.Table) -> pa.Table:
         docs = table["docs"].combine_chunks()
-        times = docs.value_lengths().to_numpy()
-        doc = docs.flatten().to_numpy()
+        times = np.diff(np.frombuffer(docs.buffers()[1], np.int32)[docs.offset:docs.offset + len(docs) + 1]) // 4
+        doc = np.frombuffer(b"".join(docs.to_pylist()), np.int32)
         each = lambda name: np.repeat(table[name].to_numpy(), times)
         # The documents of a word are in order, so its earlier occurrences in one stand side by side.
         place = np.arange(len(doc))
