@@ -24,9 +24,6 @@ PARTS, ROUNDS = 16, 6
 #: Leading hash bits by which the documents of a source are summed up to find the end of its budget.
 BUCKET_BITS = 16
 
-#: A window over a table with one row per source.
-ALL_SOURCES = Window.partitionBy()
-
 
 def _order_key(block: Column) -> Column:
     """A document's place in a block: the same for equal rows, unrelated between blocks."""
@@ -113,13 +110,14 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, min_en
     sized = docs.select("source", n_tokens.alias("n_tokens"), _order_key(F.lit(0)).alias("key"))
     sized = stored(sized, "token-counts")
     totals = sized.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    share = F.col("tokens") / F.sum("tokens").over(ALL_SOURCES)
+    all_sources = Window.partitionBy()  # over tables with one row per source
+    share = F.col("tokens") / F.sum("tokens").over(all_sources)
     sources = stored(totals.where("tokens > 0").withColumn("share", share), "source-shares")
     x = find_exponent(sources, max_repeats, min_entropy, budget)
     power = F.exp(F.lit(x) * F.ln("share"))
-    weighed = sources.withColumn("weight", power / F.sum(power).over(ALL_SOURCES))
+    weighed = sources.withColumn("weight", power / F.sum(power).over(all_sources))
     per_token = F.col("weight") / F.col("tokens")
-    wanted = per_token / F.min(per_token).over(ALL_SOURCES) if budget is None else F.lit(float(budget)) * per_token
+    wanted = per_token / F.min(per_token).over(all_sources) if budget is None else F.lit(float(budget)) * per_token
     planned = weighed.withColumn("repeats", F.round(wanted, 9)).withColumn("blocks", F.floor("repeats").cast("int"))
     quotas = planned.select(F.col("source").alias("quota_source"), ((F.col("repeats") - F.col("blocks")) * F.col("tokens")).alias("quota"))
     cuts = _cut_points(sized, quotas).select(F.col("source").alias("cut_source"), "cut")
