@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strict_iso_date(text: Column) -> Column:
     """The date named by text that is exactly ``yyyy-MM-dd`` and a real calendar day, else null.
 
-    ``2024-1-5``, ``2023-02-29``, a trailing space or a time part all give null.
+    ``2024-1-5``, ``2023-02-29``, a trailing space, line break or time part all give null.
     """
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 

@@ -252,22 +252,22 @@ class SelectionResults:
             out = out.union(p)
         return out.withColumn("value", F.col("value").cast(TOTAL))
 
-    def approx_kpis(self, lg_config_k: int = 16) -> DataFrame:
-        """Exact revenue and profit with an estimated distinct order count per selection.
+    def approx_kpis(self) -> DataFrame:
+        """Revenue, profit and order count per selection, all from sums over a daily cube.
 
-        Each cube cell carries a mergeable HyperLogLog sketch of its order ids; a selection's
-        estimate is the union of its cells' sketches, so no selection's ids are ever gathered.
+        The sales hold one row per order and an order is in one cell, so counts of cells add up
+        to distinct orders; no selection's ids are ever gathered.
         """
         cube = self.sales.groupBy(*KEY_COLUMNS, "order_date").agg(
             total("net_revenue").alias("net_revenue"),
             total("profit").alias("profit"),
-            F.hll_sketch_agg("order_id", lg_config_k).alias("_sketch"),
+            F.count("order_id").alias("_orders"),
         )
         cells = selected_cells(cube, self.selections)
         agg = cells.groupBy("selection_id").agg(
             total("net_revenue").alias("_rev"),
             total("profit").alias("_prof"),
-            F.hll_sketch_estimate(F.hll_union_agg("_sketch")).alias("_approx"),
+            F.sum("_orders").alias("_approx"),
         )
         return self.selections.select("selection_id").join(agg, "selection_id", "left").select(
             "selection_id",

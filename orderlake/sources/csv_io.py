@@ -13,6 +13,9 @@ from pyspark.errors import AnalysisException
 
 from orderlake.schema import SALES
 
+# Stands for a field with nothing in it while reading, so that quoted empty text stays text.
+_NULL_MARK = "\x01null\x01"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -38,7 +41,7 @@ def read_sales_csv(spark: SparkSession, path: str, schema=SALES) -> DataFrame:
     """
     try:
         raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option(
-            "inferSchema", "false").csv(path)
+            "inferSchema", "false").option("nullValue", _NULL_MARK).csv(path)
     except AnalysisException as err:
         raise FileNotFoundError(f"sales CSV not found: {path}") from err
     missing = [f.name for f in schema.fields if f.name not in raw.columns]

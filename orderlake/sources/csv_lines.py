@@ -23,7 +23,7 @@ from orderlake.schema import BUSINESS_COLUMNS, MEASURE_TYPES
 
 # One RFC 4180 field, starting at the line start or right after a comma: a quoted field with
 # doubled quotes inside that ends at a comma or the line end, or unquoted text without commas.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 _BOM = "\ufeff"
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
@@ -54,7 +54,8 @@ def _unquote(field: Column) -> Column:
     """Field text: a quoted field loses its quotes and undoubles inner quotes; empty is null."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.regexp_replace(F.regexp_replace(F.substring(field, 2, 1 << 30), '"$', ""), '""', '"')
-    return F.when(field == "", F.lit(None)).when(quoted, inner).otherwise(field)
+    text = F.when(quoted, inner).otherwise(field)
+    return F.when(text != "", text)
 
 
 def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +98,9 @@ def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         text = F.col(f"_t_{c}")
         if c == "order_id" or c in MEASURE_TYPES:
             value = text.try_cast("bigint" if c == "order_id" else MEASURE_TYPES[c].simpleString())
-            bad_number = bad_number | (text.isNotNull() & value.isNull())
+            # A cast would round further decimals away; such a value does not fit its type.
+            exact = text.try_cast("decimal(38,12)").eqNullSafe(value.cast("decimal(38,12)"))
+            bad_number = bad_number | (text.isNotNull() & (value.isNull() | ~exact))
             typed[c] = value
         else:
             typed[c] = text

@@ -87,3 +87,16 @@ def test_result_ignores_row_order_and_partitioning(spark):
     b = admission.admitted_orders(make_feed(spark, list(reversed(rows))).repartition(7)).collect()
     assert sorted(a) == sorted(b)
     assert {r.order_id: r.units_sold for r in a} == {k: 35 + k for k in range(5)}
+
+
+def test_dates_with_a_line_break_are_rejected(spark):
+    feed = make_feed(spark, [feed_row(i, f"2024-01-05{end}") for i, end in enumerate(["", "\n", "\r", "\r\n"])])
+    assert [r.order_id for r in admission.admitted_orders(feed).collect()] == [0]
+    assert {(r.order_id, r.reason) for r in admission.quarantine_rows(feed).collect()} == {
+        (i, "bad_order_date") for i in (1, 2, 3)}
+
+
+def test_a_one_file_feed_is_combined_before_the_shuffle(spark, tmp_path):
+    make_feed(spark, [feed_row(1)]).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    plan = admission.admitted_orders(spark.read.parquet(str(tmp_path / "feed")))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan[plan.index("Exchange"):] and plan.count("Exchange") == 1

@@ -67,3 +67,19 @@ def test_reading_upload_files_and_missing_path(spark, tmp_path):
                         ("c.csv", 2): "missing_columns"}
     with pytest.raises(FileNotFoundError, match="no-such-folder"):
         load_csv_uploads(spark, str(tmp_path / "no-such-folder"), rejected_path)
+
+
+def test_long_quoted_field_empty_quotes_and_extra_decimals(spark):
+    from orderlake.schema import BUSINESS_COLUMNS
+
+    values = {c: "x" for c in BUSINESS_COLUMNS} | {
+        "order_id": "1", "order_date": "2024-01-05", "units_sold": "1", "unit_price": "10.00", "discount_pct": "0.1",
+        "gross_revenue": "10.00", "net_revenue": "9.00", "cost": "5.00", "profit": "4.00"}
+    line = lambda **other: ",".join((values | other)[c] for c in BUSINESS_COLUMNS)
+    rows = [("f", 1, ",".join(BUSINESS_COLUMNS)), ("f", 2, line(product_name='"' + "a,b" * 40_000 + '"')),
+            ("f", 3, line(region='""', units_sold='""')), ("f", 4, line(unit_price="10.005"))]
+    accepted, rejected = parse_sales_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    got = {r.line_no: r for r in accepted.collect()}
+    assert sorted(got) == [2, 3] and len(got[2].product_name) == 120_000
+    assert got[3].region is None and got[3].units_sold is None
+    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(4, "bad_number")]
