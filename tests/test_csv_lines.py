@@ -83,3 +83,15 @@ def test_long_quoted_field_empty_quotes_and_extra_decimals(spark):
     assert sorted(got) == [2, 3] and len(got[2].product_name) == 120_000
     assert got[3].region is None and got[3].units_sold is None
     assert [(r.line_no, r.reason) for r in rejected.collect()] == [(4, "bad_number")]
+
+
+def test_written_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
+    from orderlake.schema import SALES
+    from orderlake.sources.csv_io import read_sales_csv, write_sales_csv
+
+    row = {f.name: None for f in SALES.fields}
+    rows = spark.createDataFrame([tuple((row | {"order_id": 1, "region": ""}).values()),
+                                  tuple((row | {"order_id": 2}).values())], SALES)
+    write_sales_csv(rows, str(tmp_path / "sales"))
+    got = {r.order_id: r.region for r in read_sales_csv(spark, str(tmp_path / "sales")).collect()}
+    assert got == {1: "", 2: None}
