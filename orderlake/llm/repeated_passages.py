@@ -8,7 +8,10 @@ their bucket are settled and take no further part.
 
 Of each string of the wanted length only one position is put into the first buckets: the one with
 the least identifier in it. Equal strings choose the same one, so nothing is missed, and only
-about one position in seventy is shuffled.
+about one position in seventy is shuffled. Neighbouring strings that choose the same position form
+a run. A run is settled as a whole where another one covers the same bytes. Where runs share only
+some of their bytes, as beside an edit, they are split into parts, which fall into buckets by the
+bytes that all strings of a part have in common, until parts are single strings.
 """
 
 from __future__ import annotations
@@ -33,7 +36,10 @@ GRAM = 64
 #: Text handled at once, small enough for a processor's cache.
 PIECE_BYTES = 1 << 16
 
-RUNS = "doc long, first int, last int, bucket long, context long"
+#: Parts that an unsettled run is split into at a time.
+PARTS = 12
+
+RUNS = "doc long, at int, first int, last int, bucket long, context long"
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
@@ -77,12 +83,12 @@ def _least_positions(ids: np.ndarray, width: int) -> np.ndarray:
 def position_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of string starts that choose the same position.
 
-    Returns for each run its text, first and last start within the text, the chosen position's
-    bucket, and an identifier of the whole stretch that the run's strings cover.
+    Returns for each run its text, the chosen position, the first and last start (all within the
+    text), the position's bucket, and an identifier of the whole stretch that the strings cover.
     """
     starts = [np.arange(a, b - length + 1) for a, b in zip(offsets[:-1], offsets[1:]) if b - a >= length]
     if not starts:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (*4 * [np.int64], np.uint64, np.uint64))
     starts = np.concatenate(starts)
     ids = gram_ids(data)
     chosen = _least_positions(ids, length - GRAM + 1)[starts]
@@ -94,7 +100,7 @@ def position_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     for part in (*string_ids(ids, first, length), *string_ids(ids, last, length)):
         context = joined(context, part)
     text = np.searchsorted(offsets, first, "right") - 1
-    return text, first - offsets[text], last - offsets[text], ids[at], context
+    return text, at - offsets[text], first - offsets[text], last - offsets[text], ids[at], context
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
@@ -107,33 +113,60 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
                 text, *rest = position_runs(data, offsets, length)
                 parts.append((doc[row + text], *rest))
             if parts:
-                doc, first, last, bucket, context = map(np.concatenate, zip(*parts))
+                doc, at, first, last, bucket, context = map(np.concatenate, zip(*parts))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(doc), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
+                    pa.array(doc), *(pa.array(x.astype(np.int32)) for x in (at, first, last)),
                     pa.array(bucket.view(np.int64)), pa.array(context.view(np.int64)),
-                ], ["doc", "first", "last", "bucket", "context"])
+                ], ["doc", "at", "first", "last", "bucket", "context"])
 
     return docs.mapInArrow(compute, RUNS)
 
 
-def _strings(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Identifiers of every single string of some runs: (one, two, doc, start)."""
-    lists = runs.groupBy("doc").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, _, data, offsets in pieces(batch.column(1), 1):
-                firsts, lasts = (batch.column(k)[row].values.to_numpy() for k in (2, 3))
-                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts, lasts)])
-                one, two = string_ids(gram_ids(data), starts, length)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                    pa.array(np.full(len(starts), batch.column(0)[row].as_py())), pa.array(starts.astype(np.int32)),
-                ], ["one", "two", "doc", "start"])
+def _refined(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs whose strings all start elsewhere, too, and those for which that is still open.
 
-    # Rows that repeat a document are told apart by nothing; one of them stands for all.
-    return docs.join(lists, "doc").select("doc", "text", "first", "last").mapInArrow(
-        compute, "one long, two long, doc long, start int")
+    Of open runs with the same stretch of bytes only one is returned; the others are settled.
+    """
+    place = ["doc", "at", "first", "last"]
+    shared = runs.groupBy("bucket").agg(
+        F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("mixed")).where("n > 1")
+    members = stored(runs.join(shared.select("bucket", "mixed"), "bucket"), "shared-buckets")
+    stretches = stored(members.where("mixed").groupBy("bucket", "context").agg(
+        F.count("*").alias("n"), F.min(F.struct(*place)).alias("run")), "stretches")
+    several = stretches.where("n > 1").select("bucket", "context")
+    settled = members.where("NOT mixed").select(*place).unionAll(
+        members.where("mixed").join(several, ["bucket", "context"], "left_semi").select(*place))
+    return settled, stretches.select("bucket", "run.*")
+
+
+def _covered_bytes(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bytes that the strings of each run cover: (doc, at, begin, bytes)."""
+    lists = runs.groupBy("doc").agg(F.collect_list(F.struct("at", "first", "last")).alias("runs"))
+    data = F.col("text").cast("binary")
+    cut = F.transform("runs", lambda r: F.struct(
+        r["at"].alias("at"), r["first"].alias("begin"),
+        F.substring(data, r["first"] + 1, r["last"] - r["first"] + length).alias("bytes")))
+    # Rows that repeat a document have the same bytes at the same places.
+    return docs.join(lists, "doc").select("doc", F.inline(cut)).dropDuplicates(["doc", "at"])
+
+
+def _parts(runs: DataFrame, covered: DataFrame, width: int, length: int) -> DataFrame:
+    """Split runs into parts of up to ``width`` strings, by their distance from the chosen position.
+
+    A part's bucket goes by the bytes that all strings at these distances have in common.
+    """
+    parts = runs.join(covered, ["doc", "at"]).withColumn(
+        "near", F.explode(F.expr(
+            f"transform(sequence((at - last) div {width}, (at - first) div {width}), part -> part * {width})")))
+    parts = parts.withColumns({
+        "first": F.greatest("first", F.col("at") - F.col("near") - width + 1).cast("int"),
+        "last": F.least("last", F.col("at") - F.col("near")).cast("int"),
+    })
+    common = F.expr(f"substring(bytes, int(at - near - begin + 1), {length - width + 1})")
+    whole = F.expr(f"substring(bytes, first - begin + 1, last - first + {length})")
+    return parts.select(
+        "doc", "at", "first", "last", F.xxhash64("bucket", "near", common).alias("bucket"),
+        F.xxhash64(F.col("at") - F.col("first"), F.col("at") - F.col("last"), whole).alias("context"))
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -141,21 +174,14 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Returns runs (doc, first, last) of starts, in bytes; they can repeat or overlap.
     """
-    runs = _runs(docs, length)
-    shared = runs.groupBy("bucket").agg(
-        F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("mixed")).where("n > 1")
-    open_ = stored(runs.join(shared.select("bucket", "mixed"), "bucket"), "shared-buckets")
-    refined = open_.where("mixed").groupBy("bucket", "context").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "first", "last")).alias("run"))
-    refined = stored(refined, "refined-buckets")
-    several = refined.where("n > 1").select("bucket", "context")
-    settled = open_.where("NOT mixed").select("doc", "first", "last").unionAll(
-        open_.where("mixed").join(several, ["bucket", "context"], "left_semi").select("doc", "first", "last"))
-    # What is left differs somewhere in its stretch: compare its strings one by one.
-    strings = stored(_strings(docs, refined.select("run.*"), length), "strings")
-    again = strings.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two")
-    single = strings.join(again, ["one", "two"], "left_semi")
-    return settled.unionAll(single.select("doc", F.col("start").alias("first"), F.col("start").alias("last")))
+    settled, open_ = _refined(_runs(docs, length))
+    covered = stored(_covered_bytes(docs, open_, length), "covered-bytes")
+    width = length - GRAM + 1
+    while width > 1:
+        width = -(-width // PARTS)
+        more, open_ = _refined(_parts(open_, covered, width, length))
+        settled = settled.unionAll(more)
+    return settled.select("doc", "first", "last")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
