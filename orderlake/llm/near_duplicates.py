@@ -9,7 +9,9 @@ the full shingle sets.
 Large groups of copies are handled without forming all their pairs. Documents with equal sets
 become one node. Each node is first compared with the most central node of its bands, which
 joins up most of a group. Only nodes that are still in different components but share a band
-are then compared with one another, in blocks of bounded size.
+are then compared with one another, in blocks of bounded size. Parity bits of their sets give a
+least number of shingles that two nodes do not share, which rules out most of the pairs just
+below the limit without reading the sets.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ BUCKETS = 128
 MANTISSA_BITS = 10
 BANDS = BUCKETS // 4
 
+#: Parity bits kept of a shingle set.
+PARITY_BITS = 2048
+
 #: Nodes of one band that are compared in one task.
 BLOCK_NODES = 1024
 
@@ -123,6 +128,16 @@ def estimate(same: np.ndarray) -> np.ndarray:
     return (same / BUCKETS - chance) / (1 - chance)
 
 
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """For each of PARITY_BITS classes of hashes, whether a set has an odd number of them.
+
+    Each element that only one of two sets has changes one bit, so the sets differ in at least
+    as many elements as their bits do.
+    """
+    odd = np.bincount((hashes % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _central_pairs(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     """Pair each node with the most similar of the central nodes of its bands."""
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -144,8 +159,12 @@ def _central_pairs(members: DataFrame, nodes: DataFrame, least: float) -> DataFr
     return best.select(F.col("node").alias("a"), F.col("best.head").alias("b"))
 
 
-def _cross_pairs(members: DataFrame, nodes: DataFrame, roots: DataFrame, least: float) -> DataFrame:
-    """Pairs of nodes that share a band, seem similar and are in different components so far."""
+def _cross_pairs(members: DataFrame, nodes: DataFrame, roots: DataFrame, least: float, percent: int) -> DataFrame:
+    """Pairs of nodes that share a band, seem similar and are in different components so far.
+
+    ``nodes`` has node, registers, n_shingles and parity. Pairs whose parity bits prove a
+    similarity below ``percent`` are left out.
+    """
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_bands = (
         placed.groupBy("band", "value")
@@ -153,17 +172,18 @@ def _cross_pairs(members: DataFrame, nodes: DataFrame, roots: DataFrame, least:
         .where("low <> high").select("band", "value", F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks"))
     )
     dealt = (
-        placed.join(open_bands, ["band", "value"]).join(nodes.select("node", "registers"), "node")
+        placed.join(open_bands, ["band", "value"]).join(nodes.select("node", "registers", "n_shingles", "parity"), "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select("band", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                "own", "node", "root", "registers")
+                "own", "node", "root", "registers", "n_shingles", "parity")
     )
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         get = lambda name: table[name].combine_chunks()
-        node, root, own = (get(n).to_numpy() for n in ("node", "root", "own"))
+        node, root, own, size = (get(n).to_numpy() for n in ("node", "root", "own", "n_shingles"))
+        parity = _matrix(get("parity"), np.uint64)
         bands, values = _matrix(get("registers"), np.int64), _matrix(get("registers"))
         band, i, j = (table[n][0].as_py() for n in ("band", "i", "j"))
         right = np.flatnonzero(own == j)
@@ -172,6 +192,8 @@ def _cross_pairs(members: DataFrame, nodes: DataFrame, roots: DataFrame, least:
             them = right[(right > k) | (i != j)]
             them = them[root[them] != root[k]]
             near = them[estimate((values[them] == values[k]).sum(1)) >= least]
+            differ = np.bitwise_count(parity[near] ^ parity[k]).sum(1, dtype=np.int64)
+            near = near[(100 + percent) * differ <= (100 - percent) * (size[near] + size[k])]
             new = near[(bands[near, :band] != bands[k, :band]).all(1)]
             a.append(np.full(len(new), node[k]))
             b.append(node[new])
@@ -197,20 +219,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """Shingle sets (node, shingles) of one document for each wanted (node, doc_id, text_key)."""
+    """Shingle sets of one document for each wanted (node, doc_id, text_key): node, shingles, parity."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in pieces(batch.column(1)):
                 sets = list(shingle_sets(data, offsets, shingle))
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))],
-                    ["node", "shingles"])
+                parity = np.concatenate([parity_bits(hashes) for hashes in sets])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0)[first:last], pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(len(ends), dtype=np.int32) * (PARITY_BITS // 64), parity),
+                ], ["node", "shingles", "parity"])
 
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     found = keyed.join(wanted, (keyed.doc_id.eqNullSafe(wanted.doc_id)) & (keyed.text_key == wanted.text_key))
-    return found.select("node", "text").mapInArrow(compute, "node long, shingles array<long>")
+    return found.select("node", "text").mapInArrow(compute, "node long, shingles array<long>, parity array<long>")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -> DataFrame:
@@ -240,10 +264,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE)
     members = stored(banded.join(shared, ["band", "value"]), "bands")
 
     wanted = members.select("node").distinct().join(nodes, "node").select("node", "sample.doc_id", "sample.text_key")
-    sets = stored(_full_sets(docs, wanted, shingle).dropDuplicates(["node"]), "shingles")
+    found = stored(_full_sets(docs, wanted, shingle).dropDuplicates(["node"]), "shingles")
+    sets = found.select("node", "shingles")
     least = percent / 100 - 3 * (percent * (100 - percent) / BUCKETS) ** 0.5 / 100
     first = stored(_confirmed(_central_pairs(members, nodes, least), sets, percent), "links")
-    second = _confirmed(_cross_pairs(members, nodes, components(first), least), sets, percent)
+    signs = nodes.join(found.select("node", "parity"), "node")
+    second = _confirmed(_cross_pairs(members, signs, components(first), least, percent), sets, percent)
     roots = stored(components(first.unionAll(second)), "roots")
 
     placed = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
