@@ -142,19 +142,19 @@ def build_warehouse(sales: DataFrame) -> Warehouse:
     return wh
 
 
-def sales_wide(wh: Warehouse) -> DataFrame:
-    """The fact joined back to all its dimensions: the dashboard's wide table of orders."""
+def named_fact(wh: Warehouse) -> DataFrame:
+    """The fact joined back to all its dimensions: names in place of keys, and all measures."""
     products = wh.dim_product.join(checked_broadcast(wh.dim_category), "category_id").select(
         "product_id", "product_name", F.col("category_name").alias("category")
     )
-    wide = (
+    named = (
         wh.fact_sales.join(checked_broadcast(wh.dim_date), "date_id")
         .join(checked_broadcast(wh.dim_region), "region_id")
         .join(checked_broadcast(wh.dim_channel), "channel_id")
         .join(checked_broadcast(wh.dim_customer_segment), "segment_id")
         .join(checked_broadcast(products), "product_id")
     )
-    return wide.select(
+    return named.select(
         "order_id",
         "order_date",
         "year",
@@ -164,12 +164,13 @@ def sales_wide(wh: Warehouse) -> DataFrame:
         F.col("segment_name").alias("customer_segment"),
         "category",
         "product_name",
-        "units_sold",
-        "unit_price",
-        "discount_pct",
-        "net_revenue",
-        "profit",
-    ).select(*WIDE_COLUMNS)
+        *MEASURE_COLUMNS,
+    )
+
+
+def sales_wide(wh: Warehouse) -> DataFrame:
+    """The dashboard's wide table of orders."""
+    return named_fact(wh).select(*WIDE_COLUMNS)
 
 
 def load_audit(wh: Warehouse) -> DataFrame:

@@ -8,6 +8,7 @@ from ``data_dir`` and write under a fresh folder inside the session's shared fol
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,7 @@ def load_feed(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     quarantine = admission.quarantine_rows(feed, states)
     wh = star.build_warehouse(admission.admitted_from_states(states))
     audit = write_warehouse(spark, wh, root, quarantine)
+    wh.release()
     states.unpersist()
     return audit
 
@@ -232,13 +234,8 @@ def export_selections(spark: SparkSession, sales: DataFrame, selections: DataFra
 # File-by-file upsert
 # ---------------------------------------------------------------------------------------
 
-_APPLIED = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("file_seq", T.IntegerType()),
-        T.StructField("commit_seq", T.IntegerType()),
-    ]
-)
+_APPLIED = "source_file string, file_seq int, run string"
+_LANDED = T.StructType([*ORDER_FEED.fields, T.StructField("file_seq", T.IntegerType()), T.StructField("run", T.StringType())])
 
 
 def landing_order(feed: DataFrame) -> DataFrame:
@@ -247,71 +244,63 @@ def landing_order(feed: DataFrame) -> DataFrame:
     return dense_number(files, ["first_ingested_at", "source_file"], "file_seq")
 
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
+def applied_files(spark: SparkSession, root: str) -> DataFrame:
+    """(source_file, file_seq, run): the landing files that the warehouse at ``root`` holds."""
+    path = os.path.join(root, "applied")
+    spark.catalog.refreshByPath(path)  # else results cached before the latest run would answer
     try:
-        return spark.read.schema(_APPLIED).parquet(os.path.join(root, "applied", "*"))
-    except AnalysisException:
-        return None
-
-
-def upsert_feed(spark: SparkSession, feed: DataFrame, root: str, files_per_commit: int = 1,
-                max_commits: int | None = None, target_commits: int | None = None) -> DataFrame:
-    """Merge the feed into the warehouse at ``root`` one landing file at a time, in landing order.
-
-    Files are applied in order of their earliest ``ingested_at`` (ties by name). Each commit
-    merges the next ``files_per_commit`` files into the per-order state (the newest-version
-    extremes), quarantines their invalid rows, rebuilds the warehouse tables from the new
-    state, and finally records the files it applied. A restart reads that record and goes on
-    after the last committed file; a file applied twice changes nothing, because the merge is
-    idempotent. ``max_commits`` stops early, as a stop would. ``target_commits`` sizes the
-    commits so the whole feed takes about that many. Returns the admitted orders of the
-    current state.
+        return spark.read.schema(_APPLIED).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _APPLIED)
+
+
+def _landed(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
+    # One short name per run; a join by shuffle would put all rows of a run into one task.
+    rows = spark.read.schema(_LANDED).parquet(os.path.join(root, "landed"))
+    return rows.join(F.broadcast(runs.select("run").distinct()), "run", "left_semi").drop("run")
+
+
+def upsert_feed(spark: SparkSession, feed: DataFrame, root: str, max_files: int | None = None) -> None:
+    """Apply the landing files of the feed that the warehouse at ``root`` does not hold yet.
+
+    New files are numbered in landing order (earliest ``ingested_at``, ties by name) after those
+    applied before, and their rows are copied once, with that number, to the store of landed
+    rows. ``orders_after`` gives the orders as they stood after any file. The warehouse and its
+    quarantine are then refreshed from the landed rows, so a newer version replaces an older one
+    and a conflict leaves the quarantine once a later file settles it.
+
+    The files are recorded last. A run that stops before leaves only rows that no one reads, and
+    the next run applies its files again. Files are known by name: a late one is applied whatever
+    its place in the order, and rows added to a known file later are not read. ``max_files``
+    leaves all but the first new files for a later run.
     """
     feed = admission.conform_feed(feed)
-    order = landing_order(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    if target_commits:
-        files_per_commit = max(files_per_commit, -(-order.count() // target_commits))
-    commits_done = 0
-    while max_commits is None or commits_done < max_commits:
-        committed = _committed(spark, root)
-        if committed is None:
-            last_commit, last_file = 0, 0
-        else:
-            row = committed.agg(F.max("commit_seq").alias("c"), F.max("file_seq").alias("f")).first()
-            last_commit, last_file = (row.c or 0), (row.f or 0)
-        batch = order.where(
-            (F.col("file_seq") > last_file) & (F.col("file_seq") <= last_file + files_per_commit)
-        ).select("source_file", "file_seq")
-        batch = batch.persist()
-        if batch.isEmpty():
-            break
-        commit = last_commit + 1
-        rows = feed.join(F.broadcast(batch.select("source_file")), "source_file", "left_semi")
-        incoming = admission.version_extremes(admission.valid_versions(rows))
-        if last_commit:
-            state = admission.merge_extremes(_state(spark, root, last_commit), incoming)
-        else:
-            state = incoming
-        state.write.mode("overwrite").parquet(os.path.join(root, "state", f"{commit:09d}"))
-        state = _state(spark, root, commit)
-        checked = admission.with_validity(rows)
-        invalid = checked.where(F.col("reason").isNotNull()).select(*[f.name for f in ORDER_FEED.fields], "reason")
-        invalid.write.mode("overwrite").parquet(os.path.join(root, QUARANTINE_TABLE, f"{commit:09d}"))
-        wh = star.build_warehouse(admission.admitted_from_states(state))
-        write_warehouse(spark, wh, os.path.join(root, "warehouse"))
-        batch.select("source_file", "file_seq", F.lit(commit).cast("int").alias("commit_seq")).write.mode(
-            "overwrite").parquet(os.path.join(root, "applied", f"{commit:09d}"))
-        batch.unpersist()
-        commits_done += 1
-    committed = _committed(spark, root)
-    if committed is None:
-        return admission.admitted_orders(feed.limit(0)).select(*BUSINESS_COLUMNS)
-    last = committed.agg(F.max("commit_seq")).first()[0]
-    return admission.admitted_from_states(_state(spark, root, last)).select(*BUSINESS_COLUMNS)
-
-
-def _state(spark: SparkSession, root: str, commit: int) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "state", f"{commit:09d}"))
+    past = applied_files(spark, root)
+    known = past.select(F.col("source_file").alias("known_file"))
+    new = feed.join(known, F.col("source_file").eqNullSafe(F.col("known_file")), "left_anti")
+    files = landing_order(new)
+    if max_files is not None:
+        files = files.where(F.col("file_seq") <= max_files)
+    if has_complete_warehouse(spark, os.path.join(root, "warehouse")) and files.isEmpty():
+        return
+    last = past.agg(F.max("file_seq")).first()[0] or 0
+    files = files.select(F.col("source_file").alias("new_file"), (F.col("file_seq") + last).alias("file_seq"))
+    run = f"run-{uuid.uuid4().hex}"
+    path = os.path.join(root, "landed", f"run={run}")
+    feed.join(files, F.col("source_file").eqNullSafe(F.col("new_file"))).drop("new_file").write.parquet(path)
+
+    runs = past.select("run").unionAll(spark.createDataFrame([(run,)], "run string"))
+    load_feed(spark, _landed(spark, root, runs), os.path.join(root, "warehouse"))
+    spark.read.parquet(path).select("source_file", "file_seq").distinct().write.parquet(
+        os.path.join(root, "applied", f"run={run}"))
+
+
+def orders_after(spark: SparkSession, root: str, file_seq: int) -> DataFrame:
+    """The admitted orders as they stood once the landing file number ``file_seq`` was applied."""
+    landed = _landed(spark, root, applied_files(spark, root))
+    return admission.admitted_orders(landed.where(F.col("file_seq") <= file_seq)).select(*BUSINESS_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------
@@ -362,10 +351,8 @@ def dashboard_explore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into a warehouse landing file by landing file; the final admitted orders.
-
-    Files are applied in landing order and grouped into about eight commits; the merged
-    state after a commit is the same as after applying its files one by one.
-    """
-    return upsert_feed(spark, read_order_feed(spark, data_dir), run_folder(spark, "upsert"), target_commits=8)
-
+    """Apply all landing files of the feed to a new warehouse; the orders that its fact then holds."""
+    root = run_folder(spark, "upsert")
+    upsert_feed(spark, read_order_feed(spark, data_dir), root)
+    stored = open_warehouse(spark, os.path.join(root, "warehouse"), register=False)
+    return star.named_fact(stored).select(*BUSINESS_COLUMNS)

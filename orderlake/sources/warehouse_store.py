@@ -99,8 +99,9 @@ def write_warehouse(spark: SparkSession, wh: Warehouse, root: str,
         tables[QUARANTINE_TABLE] = quarantine
     for name, df in tables.items():
         if name == "fact_sales":
-            # Sorted by date key so Parquet row-group statistics let date filters skip data.
-            df = df.sortWithinPartitions("date_id")
+            # Each file covers a few days, so that a date filter skips the others by their statistics;
+            # the order id splits days with many orders.
+            df = df.repartitionByRange("date_id", "order_id").sortWithinPartitions("date_id")
         df.write.mode("errorifexists").parquet(_table_path(root, version, name))
     stored = {name: spark.read.parquet(_table_path(root, version, name)) for name in tables}
 

@@ -215,43 +215,54 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def _snapshot_sink(out: str, finish=None):
+    """Store each batch's result, then its number: an empty result counts as well."""
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+        result.write.mode("overwrite").parquet(_snapshot_path(out, batch_id))
+        done = batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
+        done.coalesce(1).write.mode("append").parquet(os.path.join(out, "batches"))
     return write
 
 
+def _snapshot_path(out: str, batch_id: int) -> str:
+    return os.path.join(out, "results", f"{batch_id:012d}")
+
+
 def start_view(spark: SparkSession, landing: str, view: str, out: str, checkpoint: str,
                files_per_batch: int = 1, selections: DataFrame | None = None):
     """Start a live view over the landing files; returns the running ``StreamingQuery``.
 
     ``view`` is one of daily, monthly, kpis or selections. After every micro-batch the
     view's complete result is stored under ``out``; progress and state live in ``checkpoint``.
+    Until the first batch, the stored result is that of a feed without orders.
     """
     _use_rocksdb_state(spark)
     changes = admitted_changes(read_landing(spark, landing, files_per_batch))
     finish = None
     if view == "selections":
         sel = selections.persist()
-        result = selection_view(changes, sel)
+
+        def make(changes: DataFrame) -> DataFrame:
+            return selection_view(changes, sel)
 
         def finish(batch: DataFrame) -> DataFrame:
             return finish_selection_kpis(batch, sel)
     else:
-        result = VIEWS[view](changes)
+        make = VIEWS[view]
+    store = _snapshot_sink(out, finish)
+    store(make(spark.createDataFrame([], changes.schema)), -1)
     return (
-        result.writeStream.outputMode("complete")
+        make(changes).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_sink(out, finish))
+        .foreachBatch(store)
         .start()
     )
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The view's result after its most recent completed batch."""
-    batches = spark.read.parquet(out)
-    last = batches.agg(F.max("batch")).first()[0]
-    return batches.where(F.col("batch") == last).drop("batch")
+    last = spark.read.parquet(os.path.join(out, "batches")).agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(_snapshot_path(out, last))
 
 
 def start_admission(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,

@@ -7,9 +7,11 @@ import os
 
 import pytest
 from conftest import T0, feed_row, make_feed
+from pyspark.sql import functions as F
 
 from orderlake.operators import admission, star
 from orderlake.plans import storage_jobs
+from orderlake.schema import BUSINESS_COLUMNS
 from orderlake.sources import warehouse_store as ws
 
 
@@ -96,18 +98,54 @@ def test_report_export_order_and_headers(spark, six_feed, tmp_path):
     assert len(lines("monthly_outliers")) == 1
 
 
-def test_upsert_resumes_after_a_stop(spark, tmp_path):
+def test_upsert_keeps_the_state_after_every_file(spark, tmp_path):
     rows = []
-    for f in range(6):
-        at = T0 + dt.timedelta(days=f)
-        rows += [feed_row(f * 10 + i, units=f + 1, source=f"landing/orders_{f}.csv", at=at) for i in range(3)]
-        rows.append(feed_row(1, units=100 + f, source=f"landing/orders_{f}.csv", at=at))  # restated each day
-    rows.append(feed_row(99, region=None, source="landing/orders_5.csv", at=T0 + dt.timedelta(days=5)))
-    feed = make_feed(spark, rows)
-    root = str(tmp_path / "upsert")
-    storage_jobs.upsert_feed(spark, feed, root, files_per_commit=1, max_commits=2)
-    final = storage_jobs.upsert_feed(spark, feed, root, files_per_commit=2)
-    expected = admission.admitted_orders(feed)
-    assert sorted(final.collect()) == sorted(expected.collect())
-    assert {r.order_id: r.units_sold for r in final.collect()}[1] == 105
-    assert ws.open_warehouse(spark, os.path.join(root, "warehouse")).fact_sales.count() == expected.count()
+    for f in range(4):
+        at, name = T0 + dt.timedelta(days=f), f"landing/orders_{f}.csv"
+        rows += [feed_row(f * 10 + i, units=f + 1, source=name, at=at) for i in (2, 3)]
+        rows.append(feed_row(1, units=100 + f, source=name, at=at))  # restated each day
+    rows.append(feed_row(99, region=None, source="landing/orders_3.csv", at=T0 + dt.timedelta(days=3)))
+    rows += [feed_row(50, units=u, source="landing/orders_1.csv", at=T0 + dt.timedelta(days=1)) for u in (1, 2)]
+    root, warehouse = str(tmp_path / "upsert"), str(tmp_path / "upsert" / "warehouse")
+
+    storage_jobs.upsert_feed(spark, make_feed(spark, rows), root, max_files=2)
+    assert ws.open_warehouse(spark, warehouse).fact_sales.count() == 5
+    assert {(r.order_id, r.reason) for r in ws.open_quarantine(spark, warehouse).collect()} == {(50, "conflict")}
+
+    # A file that sorts before all applied ones, and one that settles the conflict.
+    late = [feed_row(70, source="landing/late.csv", at=T0 - dt.timedelta(days=9)),
+            feed_row(50, units=3, source="landing/settled.csv", at=T0 + dt.timedelta(days=8))]
+    feed = make_feed(spark, rows + late)
+    storage_jobs.upsert_feed(spark, feed, root)
+    version, _ = ws.current_version(spark, warehouse)
+    storage_jobs.upsert_feed(spark, feed, root)
+    assert ws.current_version(spark, warehouse)[0] == version
+    assert [r.reason for r in ws.open_quarantine(spark, warehouse).collect()] == ["null_text"]
+
+    applied = {r.file_seq: r.source_file for r in storage_jobs.applied_files(spark, root).collect()}
+    assert [applied[k].split("/")[1] for k in sorted(applied)] == [
+        "orders_0.csv", "orders_1.csv", "late.csv", "orders_2.csv", "orders_3.csv", "settled.csv"]
+    for k in applied:
+        so_far = feed.where(feed.source_file.isin([applied[i] for i in range(1, k + 1)]))
+        assert sorted(storage_jobs.orders_after(spark, root, k).collect()) == sorted(admission.admitted_orders(so_far).collect())
+    stored = star.named_fact(ws.open_warehouse(spark, warehouse)).select(*BUSINESS_COLUMNS)
+    assert sorted(stored.collect()) == sorted(admission.admitted_orders(feed).collect())
+
+
+def test_upsert_of_an_empty_feed_gives_an_empty_warehouse(spark, tmp_path):
+    storage_jobs.upsert_feed(spark, make_feed(spark, []), str(tmp_path))
+    assert ws.open_warehouse(spark, str(tmp_path / "warehouse")).fact_sales.count() == 0
+
+
+def test_files_of_the_fact_cover_separate_days(spark, tmp_path):
+    days = [f"2024-{m:02d}-{d:02d}" for m in range(1, 13) for d in range(1, 28)]
+    feed = make_feed(spark, [feed_row(i, order_date=day) for i, day in enumerate(days)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        storage_jobs.load_feed(spark, feed, str(tmp_path))
+    finally:
+        spark.conf.unset(setting)
+    fact = ws.open_warehouse(spark, str(tmp_path)).fact_sales
+    files = fact.groupBy(F.input_file_name()).agg(F.min("date_id").alias("low"), F.max("date_id").alias("high")).collect()
+    assert len(files) >= 4 and sum(f.low < 20240601 and f.high >= 20240501 for f in files) <= 2

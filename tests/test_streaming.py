@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from conftest import T0, feed_row, make_feed
 
@@ -74,3 +75,18 @@ def test_admission_changes_compact_to_admitted_orders(spark, tmp_path):
     feed = make_feed(spark, [r for b in BATCHES for r in b])
     assert sorted(got.collect()) == sorted(admission.admitted_orders(feed).collect())
     assert [r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["null_text"]
+
+
+def test_views_without_orders(spark, tmp_path):
+    nothing = str(tmp_path / "nothing")
+    os.makedirs(nothing)
+    # The only order drops out when two different versions of it land at one instant.
+    emptied = landing(spark, tmp_path, [[feed_row(1)], [feed_row(1, units=2)]])
+    none = admission.admitted_orders(make_feed(spark, []))
+    for name, path in [("nothing", nothing), ("emptied", emptied)]:
+        for view, expected in [("daily", []), ("kpis", reports.kpi_summary(none).collect())]:
+            out = str(tmp_path / f"{name}-{view}")
+            q = feed_stream.start_view(spark, path, view, out, f"{out}-cp", files_per_batch=1)
+            q.processAllAvailable()
+            q.stop()
+            assert feed_stream.latest_snapshot(spark, out).collect() == expected
