@@ -1,15 +1,17 @@
-"""Prediction by partial matching over the bytes of words.
-
-The model is a trie of byte contexts of up to ORDER bytes. A byte is coded in the longest context
-in which it was seen: each longer one adds the cost of an escape, and the bytes that were
-possible there are excluded from the shorter ones. Contexts start at the space before a word, so
-the code length of a word is the same wherever it stands. That lets Spark score every distinct
-word once and join the results back to the documents.
-
-Above the trie stands the document itself, as the longest and adaptive context: after t tokens a
-word that occurred r times is copied from there with probability r / (t + NOVELTY), and the
-escape to the trie has NOVELTY / (t + NOVELTY). The product over a document depends only on how
-often each word occurs in it, so no order of words needs to be kept.
+"""Prediction by partial matching over the bytes of running text.
+
+The model is a trie of byte contexts of up to ORDER bytes, which reach back across word borders. A
+byte is coded in the longest context in which it was seen: each longer one adds the cost of an
+escape, and the bytes that were possible there are excluded from the shorter ones.
+
+Above the trie stands the document itself, as an adaptive context: after t tokens a word that
+occurred r times is copied from there with probability r / (t + NOVELTY), and the escape to the
+trie has NOVELTY / (t + NOVELTY).
+
+The trie is never in one place. Blocks of documents count their distinct windows, each a byte with
+the ORDER bytes before it. Windows that share the last SHARED bytes of context meet in one task,
+which has all longer contexts of them and so can work out their costs. These are joined back to the
+blocks that hold the windows.
 """
 
 from __future__ import annotations
@@ -18,101 +20,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.stages import stored
 from orderlake.llm.tables import read_table
+from orderlake.llm.texts import pieces, word_hashes
 
-#: Longest context, in bytes.
+#: Longest context, in bytes. A window must fit into seven bytes.
 ORDER = 5
 
+#: Context bytes by which windows are dealt to tasks. All tasks get the counts of shorter contexts,
+#: of which there are few: their entries are the distinct strings of SHARED bytes.
+SHARED = 3
+
 #: Weight of the escape from the document's own words, in tokens.
 NOVELTY = 2000.0
 
-#: Memory limit of the trie, in (context, next byte) entries of 16 bytes. Beyond it the rarest
-#: entries are forgotten, as if never seen; the code stays valid and all texts are still scored.
-MAX_ENTRIES = 1 << 22
-
 #: Text that one block of documents holds, in bytes.
 BLOCK_BYTES = 24 << 20
 
-#: The token after the last word of a text. No word can hold a line break.
+#: The token after the last word of a text, also the context before the first. No word can hold it.
 END = b"\n"
 
-BLOCK_WORDS = "block long, word string, n_train long, docs binary, ids array<long>, trained array<boolean>"
-
-
-def _word_table(block: int, ids: list[pa.Array], train: np.ndarray, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """The words of a block, each with the numbers of the documents that it occurs in.
-
-    ``docs`` packs them as 32-bit numbers, once per occurrence and in order: Spark then moves one
-    block of bytes per word, not millions of array elements.
-    """
-    vocabulary: dict[bytes, int] = {END: 0}
-    number = vocabulary.setdefault
-    tokens, lengths = [], []
-    for text in texts:
-        words = text.lower().split()
-        tokens += [number(w, len(vocabulary)) for w in words]
-        tokens.append(0)
-        lengths.append(len(words) + 1)
-    tokens = np.array(tokens, np.int64)
-    docs = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
-    n_train = np.bincount(tokens, weights=train[docs], minlength=len(vocabulary)).astype(np.int64)
-    ends = np.concatenate([[0], np.cumsum(np.bincount(tokens, minlength=len(vocabulary)))]).astype(np.int32)
-    docs = docs[np.argsort(tokens, kind="stable")]
-    words = list(vocabulary)
-    for a in range(0, len(words), 20_000):
-        b = min(a + 20_000, len(words))
-        has_ids = [a == 0] + [False] * (b - a - 1)
-        only_first = lambda values, kind: pa.array([values if x else None for x in has_ids], pa.list_(kind))
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.full(b - a, block)),
-            pa.array(words[a:b], pa.binary()).cast(pa.string()),
-            pa.array(n_train[a:b]),
-            pa.Array.from_buffers(pa.binary(), b - a, [
-                None, pa.py_buffer(4 * (ends[a:b + 1] - ends[a])), pa.py_buffer(docs[ends[a]:ends[b]])]),
-            only_first(pa.concat_arrays(ids).to_pylist() if a == 0 else None, pa.int64()),
-            only_first(train.tolist(), pa.bool_()),
-        ], ["block", "word", "n_train", "docs", "ids", "trained"])
-
-
-def _block_words(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Words of all documents (id, train, text), by blocks of neighbouring documents."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        block, size = TaskContext.get().partitionId() << 32, 0
-        ids, train, texts = [], [], []
-        for batch in batches:
-            texts_here = batch.column(2).fill_null("").cast(pa.binary())
-            first = 0
-            for at in range(len(batch)):
-                texts.append(texts_here[at].as_py())
-                size += len(texts[-1])
-                if size >= block_bytes or at + 1 == len(batch):
-                    ids.append(batch.column(0)[first:at + 1])
-                    train += batch.column(1)[first:at + 1].to_pylist()
-                    first = at + 1
-                if size >= block_bytes:
-                    yield from _word_table(block, ids, np.array(train, bool), texts)
-                    block, size = block + 1, 0
-                    ids, train, texts = [], [], []
-        if texts:
-            yield from _word_table(block, ids, np.array(train, bool), texts)
-
-    return docs.mapInArrow(compute, BLOCK_WORDS)
-
+#: Marks keys that are hashes of words; all others are windows.
+WORD = np.uint64(1 << 63)
 
-def _spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words with a space on either side: the bytes, each byte's place in its word, its word."""
-    data = [b" " + w + b" " for w in words.cast(pa.binary()).to_pylist()]
-    lengths = np.array([len(w) for w in data], np.int64)
-    word = np.repeat(np.arange(len(data)), lengths)
-    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return np.frombuffer(b"".join(data), np.uint8).astype(np.uint64), place, word
+BLOCK = "block long, key long, n long, doc_id long, trained boolean, text string"
 
 
 def _windows(data: np.ndarray, length: int) -> np.ndarray:
@@ -123,6 +58,33 @@ def _windows(data: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def _spelled(texts: pa.Array, order: int, max_bytes: int = 1 << 20) -> Iterator[tuple]:
+    """Runs of texts as windows and tokens.
+
+    Yields the first row, the row after the last, the window of each byte, where each token's bytes
+    begin, the tokens' keys, and the number of tokens of each text. A word's bytes include the
+    space after it.
+    """
+    for first, last, data, offsets in pieces(texts, max_bytes):
+        raw, docs = data.tobytes(), []
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            docs.append(END * order + b" ".join([*raw[a:b].lower().split(), END]))
+        data = np.frombuffer(b"".join(docs), np.uint8)
+        offsets = np.cumsum([0, *map(len, docs)])
+        coded = np.ones(len(data), bool)
+        coded[(offsets[:-1, None] + np.arange(order)).ravel()] = False
+        closes = data == ord(" ")
+        closes[offsets[1:] - 1] = True
+        starts = np.append(0, np.flatnonzero(closes[coded])[:-1] + 1)
+        words, at = word_hashes(data, offsets)
+        n_tokens = np.diff(at) + 1
+        is_word = np.ones(len(starts), bool)
+        is_word[np.cumsum(n_tokens) - 1] = False
+        tokens = np.full(len(starts), WORD)
+        tokens[is_word] |= words
+        yield first, last, _windows(data.astype(np.uint64), order + 1)[coded], starts, tokens, n_tokens
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(keys) == 0:
         return keys, counts
@@ -132,37 +94,57 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first)
 
 
-def count_contexts(words: DataFrame, order: int = ORDER) -> DataFrame:
-    """Count how often each byte follows each context in words (word, n): (context, n).
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(np.append(first, len(keys)))
+
 
-    ``context`` packs the context and the byte, with their number in the top byte.
+def _blocks(docs: DataFrame, order: int, block_bytes: int) -> DataFrame:
+    """Deal documents (doc_id, train, text) to blocks.
+
+    A block has a row for each document and one for each distinct window and word, with its number
+    of occurrences in documents to learn from.
     """
 
+    def keys_of(block: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, n = _summed(*map(np.concatenate, zip(*found)))
+        none = [pa.nulls(len(keys), kind) for kind in (pa.int64(), pa.bool_(), pa.string())]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(keys), block)), pa.array(keys.view(np.int64)), pa.array(n), *none],
+            ["block", "key", "n", "doc_id", "trained", "text"])
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        from pyspark import TaskContext
+
+        block, size, found = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
-            for a in range(0, len(batch), 50_000):
-                part = batch.slice(a, 50_000)
-                data, place, word = _spelled(part.column(0))
-                n = part.column(1).to_numpy()[word]
-                new = [(keys, counts)]
-                for length in range(1, order + 2):
-                    real = place >= max(1, length - 1)
-                    new.append(_summed(_windows(data, length)[real] | np.uint64(length << 56), n[real]))
-                keys, counts = _summed(*map(np.concatenate, zip(*new)))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["context", "n"])
-
-    return words.where("n > 0").select("word", "n").mapInArrow(compute, "context long, n long").groupBy("context").agg(F.sum("n").alias("n"))
-
-
-def bounded_contexts(contexts: DataFrame, max_entries: int = MAX_ENTRIES) -> DataFrame:
-    """The entries with the highest counts: those of at least the least power of two that fits."""
-    sizes = dict(contexts.groupBy(F.floor(F.log2("n")).alias("power")).count().collect())
-    power, total = 63, 0
-    while power > 0 and total + sizes.get(power - 1, 0) <= max_entries:
-        power -= 1
-        total += sizes.get(power, 0)
-    return contexts.where(F.col("n") >= F.lit(1 << min(power, 62)))
+            train = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            for first, last, windows, starts, tokens, n_tokens in _spelled(batch.column(2), order, min(block_bytes, 1 << 20)):
+                n = last - first
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, block)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
+                     *(batch.column(c)[first:last] for c in range(3))],
+                    ["block", "key", "n", "doc_id", "trained", "text"])
+                learnt = np.repeat(train[first:last], n_tokens)
+                for keys, mask in ((tokens, learnt), (windows, np.repeat(learnt, np.diff(starts, append=len(windows))))):
+                    found.append(_counted(keys[mask]))
+                    unseen, _ = _counted(keys[~mask])
+                    found.append((unseen, np.zeros(len(unseen), np.int64)))
+                size += len(windows)
+                if size >= block_bytes:
+                    yield keys_of(block, found)
+                    block, size, found = block + 1, 0, []
+        if found:
+            yield keys_of(block, found)
+
+    return docs.mapInArrow(compute, BLOCK)
+
+
+def _entries(windows: np.ndarray, n: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the last bytes of windows, for each number of bytes, which is put in the top byte."""
+    parts = [_summed(windows & np.uint64((1 << 8 * k) - 1) | np.uint64(k << 56), n) for k in lengths]
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
 class ContextTrie:
@@ -223,60 +205,80 @@ class ContextTrie:
         return out
 
 
-def _scored_words(words: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
-    """Each word's log10 probability under the trie: (word, n, model)."""
-    table = contexts.toArrow()
-    shared = words.sparkSession.sparkContext.broadcast((
-        table["context"].to_numpy().view(np.uint64), table["n"].to_numpy()))
+def window_costs(windows: DataFrame, order: int = ORDER) -> DataFrame:
+    """Log10 probability of the last byte of each window (key, n) after the others: (key, value).
+
+    ``n`` tells how often a window was seen in the texts to learn from; all of them count.
+    """
+    shared = min(SHARED, order)
+    short = windows.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * shared) - 1)).alias("key")).agg(
+        F.sum("n").alias("n")).toArrow()
+    common = windows.sparkSession.sparkContext.broadcast(
+        _entries(short["key"].to_numpy().view(np.uint64), short["n"].to_numpy(), range(1, shared + 1)))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = ContextTrie(*shared.value, order)
-        for batch in batches:
-            for a in range(0, len(batch), 50_000):
-                part = batch.slice(a, 50_000)
-                data, place, word = _spelled(part.column(0))
-                real = np.flatnonzero(place > 0)
-                depth = np.minimum(place[real], order)
-                window = _windows(data, order + 1)[real] & ((np.uint64(1) << (8 * (depth + 1)).astype(np.uint64)) - np.uint64(1))
-                kinds, first, which = np.unique(window | depth.astype(np.uint64) << np.uint64(56), return_index=True, return_inverse=True)
-                cost = trie.log10(window[first], depth[first])[which]
-                model = np.bincount(word[real], weights=cost, minlength=len(part))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(model)], ["word", "n", "model"])
+        table = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches if len(b)]
+        if table:
+            keys, n = map(np.concatenate, zip(*table))
+            longer = _entries(keys[n > 0], n[n > 0], range(shared + 1, order + 2))
+            trie = ContextTrie(*map(np.concatenate, zip(common.value, longer)), order)
+            for a in range(0, len(keys), 1 << 18):
+                part = keys[a:a + (1 << 18)]
+                value = trie.log10(part, np.full(len(part), order))
+                yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(value)], ["key", "value"])
 
-    return words.select("word", "n").mapInArrow(compute, "word string, n long, model double")
+    suffix = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * shared) - 1))
+    return windows.select("key", "n").repartition(suffix).mapInArrow(compute, "key long, value double")
 
 
-def _summed_blocks(found: DataFrame) -> DataFrame:
-    """Add up the words of each document of a block."""
+def _scored_blocks(found: DataFrame, order: int, n_tokens: int, n_kinds: int) -> DataFrame:
+    """Score the documents of each block by the costs of its windows and the counts of its words."""
 
     def compute(table: pa.Table) -> pa.Table:
-        docs = table["docs"].combine_chunks()
-        times = np.diff(np.frombuffer(docs.buffers()[1], np.int32)[docs.offset:docs.offset + len(docs) + 1]) // 4
-        doc = np.frombuffer(b"".join(docs.to_pylist()), np.int32)
-        each = lambda name: np.repeat(table[name].to_numpy(), times)
-        # The documents of a word are in order, so its earlier occurrences in one stand side by side.
-        place = np.arange(len(doc))
-        new = np.append(True, doc[1:] != doc[:-1])
-        new[np.cumsum(times)[:-1]] = True
-        before = place - np.maximum.accumulate(np.where(new, place, 0))
-        n_tokens = np.bincount(doc)
-        weight = np.concatenate([[0], np.cumsum(np.log10(NOVELTY + np.arange(n_tokens.max())))])
-        adapted = np.log10(NOVELTY * 10.0 ** each("model") + before)
-        first = int(np.flatnonzero(table["ids"].combine_chunks().is_valid().to_numpy(zero_copy_only=False))[0])
-        return pa.table({
-            "doc_id": table["ids"][first].values, "trained": table["trained"][first].values,
-            "n_tokens": pa.array(n_tokens),
-            "n_known": pa.array(np.bincount(doc, weights=each("known")).astype(np.int64)),
-            "base_score": pa.array(np.bincount(doc, weights=each("base"))),
-            "score": pa.array(np.bincount(doc, weights=adapted) - weight[n_tokens]),
-        })
+        is_key = pc.is_valid(table["key"])
+        known = table.filter(is_key)
+        keys, values = known["key"].to_numpy().view(np.uint64), known["value"].to_numpy()
+        sort = np.argsort(keys)
+        keys, values = keys[sort], values[sort]
+
+        def look_up(wanted: np.ndarray) -> np.ndarray:
+            sort = np.argsort(wanted)
+            out = np.empty(len(wanted))
+            out[sort] = values[np.searchsorted(keys, wanted[sort])]
+            return out
+
+        docs = table.filter(pc.invert(is_key)).select(["doc_id", "trained", "text"])
+        out = []
+        for batch in docs.to_batches():
+            for first, last, windows, starts, tokens, lengths in _spelled(batch.column(2), order):
+                model = np.add.reduceat(look_up(windows), starts)
+                seen = look_up(tokens)
+                doc = np.repeat(np.arange(len(lengths)), lengths)
+                # Brings the occurrences of a word in a document together, in their order.
+                sort = np.lexsort((tokens, doc))
+                place = np.arange(len(doc))
+                new = np.append(True, (tokens[sort][1:] != tokens[sort][:-1]) | (doc[sort][1:] != doc[sort][:-1]))
+                before = np.empty(len(doc))
+                before[sort] = place - np.maximum.accumulate(np.where(new, place, 0))
+                t = place - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                adapted = model + np.log10(NOVELTY)
+                again = before > 0
+                adapted[again] = np.log10(10.0 ** adapted[again] + before[again])
+                total = lambda x: np.bincount(doc, weights=x, minlength=len(lengths))
+                out.append(pa.table({
+                    "doc_id": batch.column(0)[first:last], "trained": batch.column(1)[first:last],
+                    "n_tokens": pa.array(lengths.astype(np.int64)),
+                    "n_known": pa.array(total(seen > 0).astype(np.int64)),
+                    "base_score": pa.array(total(np.log10((seen + 1) / (n_tokens + n_kinds + 1)))),
+                    "score": pa.array(total(adapted - np.log10(NOVELTY + t))),
+                }))
+        return pa.concat_tables(out)
 
     return found.groupBy("block").applyInArrow(
         compute, "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double")
 
 
-def score_documents(docs: DataFrame, order: int = ORDER, max_entries: int = MAX_ENTRIES,
-                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Learn a model from the documents (doc_id, text) marked ``train`` and score all of them.
 
     Returns per document: doc_id, trained, n_tokens (words and one end), n_known (tokens seen in
@@ -285,22 +287,19 @@ def score_documents(docs: DataFrame, order: int = ORDER, max_entries: int = MAX_
     A-Z count as small letters. A null or empty text has the end token alone. A null ``train``
     means no. Every row is scored on its own, so repeated rows give repeated results.
 
-    Each block of documents sends its distinct words, not its tokens, to be counted and looked
-    up, so common words are no hot spots. The trie is the only thing broadcast, and
-    ``max_entries`` bounds it.
+    Each block of documents sends its distinct windows and words, not all of them, to be counted
+    and looked up, so common ones are no hot spots.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("train", F.lit(False)), "text")
-    blocks = _block_words(docs, block_bytes)
-    words = stored(blocks.groupBy("word").agg(F.sum("n_train").alias("n")), "words")
+    blocks = stored(_blocks(docs, order, block_bytes), "blocks")
+    found = blocks.where("key IS NOT NULL")
+    counts = stored(found.groupBy("key").agg(F.sum("n").alias("n")), "contexts")
+    words = counts.where("key < 0")
     n_tokens, n_kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    contexts = stored(count_contexts(words, order), "contexts")
-    scored = _scored_words(words, bounded_contexts(contexts, max_entries), order).select(
-        "word", "model",
-        (F.col("n") > 0).cast("int").alias("known"),
-        F.log10((F.col("n") + 1) / F.lit(float(n_tokens + n_kinds + 1))).alias("base"),
-    )
-    found = blocks.select("block", "word", "docs", "ids", "trained").join(scored, "word").drop("word")
-    return _summed_blocks(found).withColumn("train_tokens", F.lit(n_tokens).cast("long"))
+    values = window_costs(counts.where("key >= 0"), order).unionAll(words.select("key", F.col("n").cast("double")))
+    answers = found.select("block", "key").join(values, "key")
+    both = blocks.where("key IS NULL").drop("n").unionByName(answers, allowMissingColumns=True)
+    return _scored_blocks(both, order, n_tokens, n_kinds).withColumn("train_tokens", F.lit(n_tokens).cast("long"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

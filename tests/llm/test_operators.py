@@ -116,6 +116,12 @@ def test_word_model_is_a_distribution_and_counts_tokens(docs):
         assert (10 ** trie.log10(windows, np.full(256, len(context)))).sum() == pytest.approx(1)
 
 
+def test_word_model_reads_words_in_their_order(spark):
+    rows = [(i, "red car blue sky " * 30, True) for i in range(20)] + [(100, "red car blue sky", False), (101, "car red sky blue", False)]
+    got = {r.doc_id: r for r in word_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score) and got[100].score > got[101].score + 3
+
+
 def test_text_statistics_and_verdicts(spark, docs):
     want = Counter()
     for r in docs.collect():
