@@ -20,8 +20,14 @@ from orderlake.llm.tables import read_table
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.S)
 
-HIDDEN = re.compile(
-    r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+#: An attribute's name and, if it has one, its value with any quotes.
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+
+#: Style declarations that hide an element.
+HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+
+#: Elements that can stand in a head. Any other one, or text, ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 
 #: Elements whose content is not shown, and of those the ones whose content is not markup.
 UNSEEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "audio", "video", "svg", "datalist"}
@@ -51,6 +57,14 @@ ENDS = {
 } | {tag: ({"p"}, {"td", "th", "table", "li", "button"}) for tag in BLOCKS - {"li", "dt", "dd", "body", "html"}}
 
 
+def hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element. Of attributes with the same name the first counts."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
+    return "hidden" in found or bool(HIDING.search(unescape(found.get("style", ""))))
+
+
 class Flow:
     """Text that fills lines; white space is collapsed except in preformatted parts."""
 
@@ -132,6 +146,8 @@ class Page:
         self.open = [Element("", True, Flow())]
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close(len(self.open) - 1)
         ended, limits = ENDS.get(tag, ((), ()))
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in ended:
@@ -150,7 +166,7 @@ class Page:
             top.flow.end_line(True)
         if tag in VOID:
             return
-        shown = top.shown and tag not in UNSEEN and not (attributes and HIDDEN.search(attributes))
+        shown = top.shown and tag not in UNSEEN and not (attributes and hides(attributes))
         own_flow = tag in ("li", "td", "th", "table", "blockquote")
         self.open.append(Element(tag, shown, Flow() if own_flow else top.flow, tag in ("pre", "textarea") or top.as_is))
 
@@ -189,6 +205,8 @@ class Page:
                 into.end_line(gap=done.tag in SPACED)
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and text.strip():
+            self.close(len(self.open) - 1)
         top = self.open[-1]
         if top.shown and text:
             top.flow.add(unescape(text), top.as_is)

@@ -202,6 +202,15 @@ def test_page_text_layout():
     assert page_text.visible_text("<b>" * 20_000 + "deep") == "deep"
 
 
+def test_page_text_hides_only_what_the_page_hides():
+    shown = """<p class="nav hidden md:flex">a</p><p title='a hidden gem'>b</p><p data-x="style='display:none'">c</p>"""
+    gone = """<p hidden>x</p><p HIDDEN="">x</p><p style=display:none>x</p><p style="color: red; visibility: hidden">x</p>"""
+    assert page_text.visible_text(shown + gone).split() == ["a", "b", "c"]
+    for page in ("<head><title>t</title><p>text", "<html><head><meta charset=utf-8>text", "<head><style>x</style><div>text</div>"):
+        assert page_text.visible_text(page) == "text"
+    assert page_text.visible_text("<head> <noscript><p>x</p></noscript> <title>t</title> </head><body>text") == "text"
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
