@@ -6,15 +6,14 @@ Fields follow RFC 4180 quoting; an empty field is null and other text is kept un
 A line is rejected when its field count differs from the header's or a numeric field does
 not parse within its type. Rejected lines keep their file, line number and reason.
 
-Line numbers matter, so files are read whole (one row per file, ``wholetext``) and split into
-numbered lines; each upload is a bounded export of about 1,500 orders, and files are spread
-over tasks. Lines of all files are then parsed in parallel, with each line joined to its own
-file's header.
+Large files are read in several splits. A line's number is its place in its split plus the lines
+of the file's earlier splits. Lines of all files are parsed in parallel, with each line joined to
+its own file's header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -36,13 +35,21 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     else the file's path. Raises ``FileNotFoundError`` naming the path when it is missing.
     """
     try:
-        files = spark.read.text(path, wholetext=True)
+        files = spark.read.text(path, lineSep="\n")
     except AnalysisException as err:
         raise FileNotFoundError(f"CSV input not found: {path}") from err
     name = F.col("file_name") if "file_name" in files.columns else F.col("_metadata.file_path")
-    text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split(text, r"\r?\n")).alias("_pos", "line"))
-    return lines.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    # The ids rise by one from line to line of a split. Spark moves no filter below them, so both
+    # uses of ``lines`` read the same splits.
+    lines = files.select(
+        name.alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"),
+        F.regexp_replace("value", r"\r$", "").alias("line"))
+    splits = lines.groupBy("_path", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_path", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(checked_broadcast(splits), ["_path", "_start"]).select(
+        "file_name", (F.col("_id") + F.col("_shift")).cast("int").alias("line_no"), "line")
 
 
 def _fields(line: Column) -> Column:

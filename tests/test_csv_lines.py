@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from orderlake.sources.csv_lines import parse_sales_lines
+from orderlake.sources.csv_lines import parse_sales_lines, read_csv_lines
 
 HEADER = "order_id,order_date,region,channel,customer_segment,category,product_name,units_sold,unit_price,discount_pct,gross_revenue,net_revenue,cost,profit"
 # Made-up export lines for the test.
@@ -69,6 +69,21 @@ def test_reading_upload_files_and_missing_path(spark, tmp_path):
         load_csv_uploads(spark, str(tmp_path / "no-such-folder"), rejected_path)
 
 
+def test_a_file_read_in_splits_keeps_its_line_numbers(spark, tmp_path):
+    texts = {name: [f"{name} line {i}" * (i % 7) for i in range(1, 2001)] for name in ("a", "b")}
+    for name, lines in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes("\r\n".join(lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_csv_lines(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 2
+        got = {(r.file_name[-5], r.line_no): r.line for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+
+
 def test_long_quoted_field_empty_quotes_and_extra_decimals(spark):
     from orderlake.schema import BUSINESS_COLUMNS
 
