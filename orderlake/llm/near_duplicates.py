@@ -266,7 +266,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE)
     wanted = members.select("node").distinct().join(nodes, "node").select("node", "sample.doc_id", "sample.text_key")
     found = stored(_full_sets(docs, wanted, shingle).dropDuplicates(["node"]), "shingles")
     sets = found.select("node", "shingles")
-    least = percent / 100 - 3 * (percent * (100 - percent) / BUCKETS) ** 0.5 / 100
+    # Fewer than one similar pair in ten million has an estimate below this.
+    least = percent / 100 - 6 * (percent * (100 - percent) / BUCKETS) ** 0.5 / 100
     first = stored(_confirmed(_central_pairs(members, nodes, least), sets, percent), "links")
     signs = nodes.join(found.select("node", "parity"), "node")
     second = _confirmed(_cross_pairs(members, signs, components(first), least, percent), sets, percent)

@@ -59,6 +59,14 @@ def test_near_duplicates(docs):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_near_duplicates_with_a_low_estimate(spark):
+    # Of all places, these four change the most registers: similar by 0.88, by estimate only 0.74.
+    base = [f"w{i}" for i in range(320)]
+    near = [{206: "x", 314: "y", 20: "y", 59: "z"}.get(i, w) for i, w in enumerate(base)]
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(rows, percent=85).collect()} == {1}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(5, 5), (None, 3)]
     got = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
