@@ -33,10 +33,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest doc_id."""
+    """Keep one document of each group of near copies: the one with the smallest doc_id, then text hash."""
     no_id = F.lit(-(1 << 63))
-    kept = near_duplicates(docs, percent=NEAR_PERCENT).where("kept").select(
-        F.coalesce("doc_id", no_id).alias("_id"), F.col("text_key").alias("_key")).distinct()
+    order = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", no_id).alias("_id"), F.col("text_key").alias("_key"))
+    kept = near_duplicates(docs, percent=NEAR_PERCENT).groupBy("group_id").agg(F.min(order).alias("least")).select("least._id", "least._key")
     keyed = packed(docs, "doc_id", "text").withColumns({
         "_id": F.coalesce(F.col("doc_id").cast("long"), no_id), "_key": F.xxhash64("text")})
     single = keyed.join(kept, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"])

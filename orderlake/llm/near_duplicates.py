@@ -240,9 +240,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets have a similarity of ``percent`` or more.
 
-    Returns one row per document: doc_id, text_key (xxhash64 of the text), n_shingles,
-    component_id and kept. component_id is the smallest doc_id that can be reached over links,
-    kept tells whether that is the document's own.
+    Returns one row per document: doc_id, text_key (xxhash64 of the text), n_shingles, group_id,
+    component_id and kept. group_id is the same for all documents that can be reached over links,
+    component_id is their smallest doc_id, and kept tells whether that is the document's own.
 
     Words are runs of characters other than ASCII white space; A-Z count as small letters. A
     null text or one without words is linked with nothing. Rows that repeat a doc_id with the
@@ -275,12 +275,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE)
 
     placed = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = placed.join(ids, "root").select("node", "component_id")
+    named = placed.join(ids, "root").select("node", "root", "component_id")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
         prints.select("doc_id", "text_key", "n_shingles", "node").join(named, "node", "left")
         .withColumn("component_id", own)
-        .select("doc_id", "text_key", "n_shingles", "component_id",
+        .withColumn("group_id", F.coalesce("root", F.xxhash64("doc_id", "text_key")))
+        .select("doc_id", "text_key", "n_shingles", "group_id", "component_id",
                 F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
 

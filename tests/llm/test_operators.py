@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from orderlake.llm import components, mixing, near_duplicates, outliers, page_text, phrase_search
 from orderlake.llm import line_quality, repeated_passages, sharding, warc, word_model
 
@@ -67,6 +68,14 @@ def test_near_duplicates_with_a_low_estimate(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(rows, percent=85).collect()} == {1}
 
 
+def test_one_document_of_each_group_stays(spark):
+    copies = lambda seed: [" ".join([*made_up_words(seed, 200, 10**6), *end]) for end in ([], ["x"], ["y"])]
+    rows = [(i, t) for i, seed in ((1, 1), (1, 2), (None, 3), (None, 4)) for t in copies(seed)] + [(2, copies(3)[0])]
+    kept = corpus_pipeline.near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text.split()[0]) for r in kept) == sorted(
+        (i, copies(seed)[0].split()[0]) for i, seed in ((1, 1), (1, 2), (2, 3), (0, 4)))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(5, 5), (None, 3)]
     got = {r.node: r.root for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
