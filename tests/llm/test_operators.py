@@ -139,6 +139,15 @@ def test_word_model_reads_words_in_their_order(spark):
     assert got[100].base_score == pytest.approx(got[101].base_score) and got[100].score > got[101].score + 3
 
 
+def test_window_costs_use_every_context(spark):
+    text = np.frombuffer(" ".join(made_up_words(5, 4000)).encode(), np.uint8).astype(np.uint64)
+    keys, n = np.unique(word_model._windows(text, 6), return_counts=True)
+    whole = word_model.ContextTrie(*word_model._entries(keys, n, range(1, 7)), 5)
+    want = dict(zip(keys.tolist(), whole.log10(keys, np.full(len(keys), 5))))
+    rows = spark.createDataFrame(list(zip(keys.tolist(), n.tolist())), "key long, n long")
+    assert {r.key: r.value for r in word_model.window_costs(rows).collect()} == pytest.approx(want)
+
+
 def test_text_statistics_and_verdicts(spark, docs):
     want = Counter()
     for r in docs.collect():
