@@ -21,9 +21,6 @@ from orderlake.llm.tables import read_table
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
-#: Lower bits that hold a word's place in its text. No text has more words than that.
-PLACES = (1 << 31) - 1
-
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -52,18 +49,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    # The upper bits of each window's hash with its place in the lower ones: sorting brings
-    # equal windows together. Neighbours with equal bits are compared word by word.
-    windows = F.expr(f"""
+    # Sorting each window's hash with its place brings equal windows together. Neighbours with
+    # equal hashes are compared word by word.
+    windows = F.expr("""
         transform(sequence(1, size(_words) - 2),
-                  i -> (xxhash64(_words[i - 1], _words[i], _words[i + 1]) & ~{PLACES}L) | i)""")
-    equal = f"""
-        (w & ~{PLACES}L) = (_windows[{{0}}] & ~{PLACES}L)
-        AND slice(_words, int(w & {PLACES}L), 3) = slice(_words, int(_windows[{{0}}] & {PLACES}L), 3)"""
+                  i -> named_struct('hash', xxhash64(_words[i - 1], _words[i], _words[i + 1]), 'place', i))""")
+    equal = """
+        w.hash = _windows[{0}].hash AND slice(_words, w.place, 3) = slice(_words, _windows[{0}].place, 3)"""
     again = F.expr(f"""
         sort_array(transform(filter(_windows, (w, i) ->
             i > 0 AND {equal.format("i - 1")} OR i < size(_windows) - 1 AND {equal.format("i + 1")}),
-            w -> w & {PLACES}L))""")
+            w -> bigint(w.place)))""")
     covered = F.expr("""
         aggregate(_again, named_struct('n', 0L, 'end', 0L),
                   (s, p) -> named_struct('n', s.n + p + 3 - greatest(s.end, p), 'end', p + 3), s -> s.n)""")
@@ -73,7 +69,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
         .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOL)).cast("long"))
         .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
-        .withColumn("_windows", F.when(F.size("_words") > 3, F.sort_array(windows)).otherwise(F.array().cast("array<bigint>")))
+        .withColumn("_windows", F.when(F.size("_words") > 3, F.sort_array(windows)).otherwise(F.array().cast("array<struct<hash:bigint,place:int>>")))
         .withColumn("_again", again)
         .withColumn("n_repeat_words", covered)
         .drop("_words", "_windows", "_again")

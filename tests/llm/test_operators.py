@@ -165,6 +165,15 @@ def test_text_statistics_and_verdicts(spark, docs):
     assert {r.doc_id for r in judged if not r.kept} == {98, 99}
 
 
+def test_repeated_windows_with_a_similar_hash_between_them(spark):
+    pair = spark.range(400_000).selectExpr("id", "shiftright(xxhash64(concat('a', id), 'b', 'c'), 31) AS bits").groupBy(
+        "bits").agg({"id": "min", "*": "count"}).where("`count(1)` > 1").first()
+    other = spark.range(400_000).where(f"shiftright(xxhash64(concat('a', id), 'b', 'c'), 31) = {pair.bits}").collect()
+    one, two = (f"a{r.id} b c" for r in other[:2])
+    texts = spark.createDataFrame([(f"{one} p q {two} r s {one}",)], "text string")
+    assert outliers.text_statistics(texts).first().n_repeat_words == 6
+
+
 def test_mixing_reaches_the_repetition_limit(spark):
     rows = [(i, "a b c d", "en", "big" if i < 800 else "small" if i < 900 else None, "") for i in range(1000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, DOCS), max_repeats=2.5).collect()
