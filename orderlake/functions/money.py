@@ -58,6 +58,15 @@ def average_per(amount: Column, count: Column) -> Column:
     return (_round_quotient(n, d) / F.lit(100)).cast(TOTAL)
 
 
+def in_proportion(amount: Column, share: Column, whole: Column) -> Column:
+    """amount × share ÷ whole rounded to cents, halves away from zero; null when whole is zero.
+
+    All three are decimals with at most two places, and the sum of their digits is at most 38.
+    """
+    n = (_cents(amount) * _cents(share)).cast(_WIDE_INT)
+    return (_round_quotient(n, _cents(whole)) / F.lit(100)).cast(TOTAL)
+
+
 def margin_pct(profit: Column, revenue: Column) -> Column:
     """100 × profit ÷ revenue rounded to 2 places; null when revenue is zero."""
     return rounded_ratio(profit, revenue, factor=100).cast(RATIO)

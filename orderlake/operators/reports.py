@@ -8,11 +8,11 @@ category, month) are absorbed by the map-side partial aggregate, so they never s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import day_label, month_abbrev
-from orderlake.functions.money import average_per, margin_pct, round_money, total
+from orderlake.functions.money import average_per, in_proportion, margin_pct, round_money, total
 from orderlake.operators.outliers import DEFAULT_THRESHOLD, zscore_outliers
 from orderlake.schema import TOTAL
 
@@ -196,3 +196,39 @@ def report_chart_series(monthly: DataFrame, regions: DataFrame, categories: Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def revenue_drivers(sales: DataFrame) -> DataFrame:
+    """Why each product's revenue changed from one year to the next: volume, price or discount.
+
+    Volume is what the year before would have brought with this year's units; price is what gross
+    revenue rose by beyond that; discount is the rest, so the three add up to the cent. A product
+    that is new or ended, or has no units or gross revenue in one of the years, changed by volume
+    alone. Years run from the second with orders to the last.
+    """
+    names = ["revenue", "gross", "units"]
+    yearly = sales.groupBy(F.year("order_date").alias("year"), "category", "product_name").agg(
+        total("net_revenue").alias("revenue"), total("gross_revenue").alias("gross"),
+        F.sum("units_sold").cast(TOTAL).alias("units"))
+    first, last = yearly.agg(F.min("year"), F.max("year")).first()
+
+    # Every year's sums count once as its own and once as those before the next year.
+    def as_of(later: int) -> Column:
+        own = {f"{n}_{role}": F.when(F.lit(later == k), F.col(n)) for n in names for k, role in enumerate(["now", "before"])}
+        return F.struct((F.col("year") + later).alias("year"), *[value.alias(n) for n, value in own.items()])
+
+    pairs = (
+        yearly.select("category", "product_name", F.explode(F.array(as_of(0), as_of(1))).alias("of")).select("*", "of.*")
+        .where((F.col("year") > F.lit(first)) & (F.col("year") <= F.lit(last)))
+        .groupBy("year", "category", "product_name")
+        .agg(*[F.coalesce(F.sum(f"{n}_{role}"), F.lit(0)).cast(TOTAL).alias(f"{n}_{role}") for n in names for role in ("now", "before")])
+    )
+    now, before = F.col("revenue_now"), F.col("revenue_before")
+    comparable = F.expr("units_now <> 0 AND units_before <> 0 AND gross_now <> 0 AND gross_before <> 0")
+    at_volume = F.when(comparable, in_proportion(before, F.col("units_now"), F.col("units_before"))).otherwise(now)
+    at_price = F.when(comparable, in_proportion(before, F.col("gross_now"), F.col("gross_before"))).otherwise(now)
+    return pairs.withColumns({"at_volume": at_volume, "at_price": at_price}).select(
+        "year", "category", "product_name", "revenue_before", now.alias("revenue"),
+        (F.col("at_volume") - before).cast(TOTAL).alias("volume_effect"),
+        (F.col("at_price") - F.col("at_volume")).cast(TOTAL).alias("price_effect"),
+        (now - F.col("at_price")).cast(TOTAL).alias("discount_effect"))

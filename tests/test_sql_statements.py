@@ -7,7 +7,7 @@ import os
 import pytest
 from conftest import bag, duck
 
-from orderlake.plans import feed_jobs, report_jobs, selection_jobs, storage_jobs
+from orderlake.plans import feed_jobs, history_jobs, report_jobs, selection_jobs, storage_jobs
 
 CASES = [
     (feed_jobs.admitted_orders, feed_jobs.ADMITTED_ORDERS_SQL),
@@ -54,6 +54,9 @@ CASES = [
     (selection_jobs.selection_outliers, selection_jobs.SELECTION_OUTLIERS_SQL),
     (selection_jobs.selection_preview, selection_jobs.SELECTION_PREVIEW_SQL),
     (selection_jobs.selection_chart_series, selection_jobs.SELECTION_CHART_SERIES_SQL),
+    (history_jobs.order_history, history_jobs.ORDER_HISTORY_SQL),
+    (history_jobs.monthly_as_reported, history_jobs.MONTHLY_AS_REPORTED_SQL),
+    (history_jobs.revenue_drivers, history_jobs.REVENUE_DRIVERS_SQL),
     (storage_jobs.load_warehouse, storage_jobs.LOAD_WAREHOUSE_SQL),
     (storage_jobs.load_warehouse_strict, storage_jobs.LOAD_WAREHOUSE_STRICT_SQL),
     (storage_jobs.warehouse_roundtrip, storage_jobs.WAREHOUSE_ROUNDTRIP_SQL),
