@@ -14,6 +14,8 @@ winners agree exactly when the two extremes carry the same version.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,13 +147,11 @@ def version_extremes(valid: DataFrame) -> DataFrame:
     return order_states(valid).select("order_id", "newest", "newest_low")
 
 
-def merge_extremes(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine two extreme tables; the result is as if all their rows were aggregated at once.
+def merge_extremes(*tables: DataFrame) -> DataFrame:
+    """Combine tables of extremes; the result is as if all their rows were aggregated at once.
 
     The merge is associative, commutative and idempotent, so applying a landing file twice
     or in another grouping leaves the admitted orders unchanged.
     """
-    both = current.select("order_id", "newest", "newest_low").unionByName(
-        incoming.select("order_id", "newest", "newest_low")
-    )
+    both = reduce(DataFrame.unionByName, [t.select("order_id", "newest", "newest_low") for t in tables])
     return both.groupBy("order_id").agg(F.max("newest").alias("newest"), F.min("newest_low").alias("newest_low"))

@@ -81,6 +81,15 @@ REPORT_EXPORT_SQL = "\nUNION ALL\n".join(
     ]
 )
 
+EXPLORE_WAREHOUSE_SQL = f"""
+WITH k AS ({selection_jobs.SELECTION_KPIS_SQL}),
+t AS (SELECT selection_id, count(*) AS n FROM ({selection_jobs.MONTHLY_TREND_SQL}) GROUP BY 1),
+o AS (SELECT selection_id, count(*) AS n FROM ({selection_jobs.SELECTION_OUTLIERS_SQL}) GROUP BY 1),
+p AS (SELECT selection_id, count(*) AS n FROM ({selection_jobs.SELECTION_PREVIEW_SQL}) GROUP BY 1)
+SELECT k.*, coalesce(t.n, 0) AS trend_months, coalesce(o.n, 0) AS outlier_months, coalesce(p.n, 0) AS preview_rows
+FROM k LEFT JOIN t USING (selection_id) LEFT JOIN o USING (selection_id) LEFT JOIN p USING (selection_id)
+"""
+
 DASHBOARD_EXPLORE_SQL = f"""
 WITH k AS ({selection_jobs.SELECTION_KPIS_SQL}),
 t AS (SELECT selection_id, count(*) AS n FROM ({selection_jobs.MONTHLY_TREND_SQL}) GROUP BY 1),
@@ -105,7 +114,7 @@ def load_feed(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     states = admission.version_extremes(admission.valid_versions(feed)).persist(StorageLevel.MEMORY_AND_DISK)
     quarantine = admission.quarantine_rows(feed, states)
     wh = star.build_warehouse(admission.admitted_from_states(states))
-    audit = write_warehouse(spark, wh, root, quarantine)
+    audit = write_warehouse(spark, wh, root, quarantine, states)
     wh.release()
     states.unpersist()
     return audit
@@ -197,8 +206,8 @@ def sales_csv_roundtrip(spark: SparkSession, sales: DataFrame, path: str) -> Dat
 def export_selections(spark: SparkSession, sales: DataFrame, selections: DataFrame, out: str) -> DataFrame:
     """Write every selection's KPIs, trend, breakdowns, outliers and preview, keyed by selection_id.
 
-    Returns one row per selection with its row counts in the written trend, outlier and
-    preview tables (read back from storage).
+    Returns one row per selection with its KPIs and its row counts in the written trend, outlier
+    and preview tables (read back from storage).
     """
     results = SelectionResults(sales, selections)
     trend = results.monthly_trend().persist()
@@ -212,22 +221,25 @@ def export_selections(spark: SparkSession, sales: DataFrame, selections: DataFra
     }
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(out, name))
+    trend.unpersist()
+    results.cells.unpersist()
     stored = {name: spark.read.parquet(os.path.join(out, name)) for name in tables}
 
-    def rows_per(name: str, col: str) -> DataFrame:
-        return stored[name].groupBy("selection_id").agg(F.count(F.lit(1)).alias(col))
+    summary = stored["selection_kpis"]
+    counted = {"trend_months": "monthly_trend", "outlier_months": "selection_outliers", "preview_rows": "selection_preview"}
+    for col, name in counted.items():
+        summary = summary.join(stored[name].groupBy("selection_id").agg(F.count("*").alias(col)), "selection_id", "left")
+    return summary.select(*stored["selection_kpis"].columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in counted])
 
-    summary = stored["selection_kpis"].select("selection_id", "is_empty", "total_orders")
-    for name, col in [("monthly_trend", "trend_months"), ("selection_outliers", "outlier_months"),
-                      ("selection_preview", "preview_rows")]:
-        summary = summary.join(rows_per(name, col), "selection_id", "left")
-    return summary.select(
-        "selection_id",
-        "is_empty",
-        "total_orders",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
-          ["trend_months", "outlier_months", "preview_rows"]],
-    )
+
+def explore_stored(spark: SparkSession, root: str, selections: DataFrame, out: str) -> DataFrame:
+    """Answer every selection from the warehouse at ``root``, as ``export_selections`` does.
+
+    All answers come from the version that is current now; rows that land later change none of them
+    until the warehouse is loaded or refreshed. Fails naming the path when there is no complete one.
+    """
+    stored = open_warehouse(spark, root, register=False)
+    return export_selections(spark, star.named_fact(stored), selections, out)
 
 
 # ---------------------------------------------------------------------------------------
@@ -344,10 +356,19 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_csv_roundtrip(spark, sales, os.path.join(run_folder(spark, "csv"), "sales"))
 
 
+def explore_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then answer every saved selection from its tables; KPIs and row counts of each."""
+    folder = run_folder(spark, "explore")
+    root = os.path.join(folder, "warehouse")
+    load_feed(spark, read_order_feed(spark, data_dir), root)
+    return explore_stored(spark, root, read_selections(spark, data_dir), os.path.join(folder, "answers"))
+
+
 def dashboard_explore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every saved selection's dashboard results keyed by selection; a summary row each."""
     sales = admission.admitted_orders(read_order_feed(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    return export_selections(spark, sales, read_selections(spark, data_dir), run_folder(spark, "dashboard"))
+    found = export_selections(spark, sales, read_selections(spark, data_dir), run_folder(spark, "dashboard"))
+    return found.select("selection_id", "is_empty", "total_orders", "trend_months", "outlier_months", "preview_rows")
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,10 @@ DIMENSION_TABLES = [
 ]
 WAREHOUSE_TABLES = [*DIMENSION_TABLES, "fact_sales"]
 
+# The stored fact: dimension keys and measures.
+FACT_SALES = ("order_id long, date_id int, region_id int, channel_id int, segment_id int, product_id int, "
+              + ", ".join(f"{name} {kind.simpleString()}" for name, kind in MEASURE_TYPES.items()))
+
 # Columns of the dashboard's wide view of orders.
 WIDE_COLUMNS = [
     "order_id",

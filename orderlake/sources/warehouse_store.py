@@ -2,13 +2,14 @@
 
 Layout under a warehouse root::
 
-    tables/<version>/<table>/     one Parquet table per warehouse table (and the quarantine)
-    _markers/<version>/           JSON rows (version, table_name, row_count), written last
-
-A load writes every table into a new version folder and commits by writing its marker last.
-Readers open the newest version that has a marker, so a load that fails part-way leaves the
-previous warehouse readable, and a rerun replaces the current version instead of appending to
-it. Nothing is deleted; older versions stay until an operator removes them.
+    tables/<version>/<table>/     what one load or refresh wrote; the fact in a folder for each month
+    _markers/<version>/           JSON rows that name every folder of the version, written last
+
+A version is the list of folders in its marker. A load writes all of them anew; a refresh writes
+those that it changes and takes the others over from the version before by naming them. Readers open
+the newest version that has a marker, so a run that fails part-way leaves the previous warehouse
+readable, and a rerun replaces the current version instead of appending to it. Nothing is deleted;
+older versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -17,23 +18,21 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
+from orderlake.operators.admission import conflicting_orders, merge_extremes
 from orderlake.operators.quality import orphan_keys
 from orderlake.operators.star import Warehouse
-from orderlake.schema import WAREHOUSE_TABLES
-
-MARKER_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-    ]
-)
+from orderlake.schema import FACT_SALES, WAREHOUSE_TABLES
+
+#: ``month`` (yyyymm) is that of a folder of the fact, else null.
+MARKER_SCHEMA = "version string, table_name string, row_count long, folder string, month int"
 QUARANTINE_TABLE = "quarantine"
+#: The two extremes of every order's versions, by which later rows can be admitted; one folder a run.
+STATES_TABLE = "order_states"
 
 
 class WarehouseMissing(FileNotFoundError):
@@ -44,31 +43,36 @@ class ConstraintViolation(ValueError):
     """The tables to be written break a warehouse constraint; nothing was written."""
 
 
-def _new_version() -> str:
+def new_version(name: str = "") -> str:
+    """A name for a version that sorts after all earlier ones, and ends with ``name``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+    return "-".join(filter(None, [stamp, uuid.uuid4().hex[:8], name]))
 
 
-def _markers(spark: SparkSession, root: str) -> DataFrame:
+def stored_folders(spark: SparkSession, root: str) -> list[Row]:
+    """The marker rows of the newest committed version at ``root``.
+
+    Raises ``WarehouseMissing`` naming the path when there is no completed load.
+    """
     path = os.path.join(root, "_markers")
     try:
         markers = spark.read.schema(MARKER_SCHEMA).json(os.path.join(path, "*"))
     except AnalysisException as err:
         raise WarehouseMissing(f"no complete warehouse at {root}: {path} is missing") from err
-    return markers
+    newest = markers.agg(F.max("version")).first()[0]
+    if newest is None:
+        raise WarehouseMissing(f"no complete warehouse at {root}: no completion marker")
+    return markers.where(F.col("version") == newest).collect()
 
 
 def current_version(spark: SparkSession, root: str) -> tuple[str, dict[str, int]]:
-    """(version, {table: row_count}) of the newest committed load at ``root``.
-
-    Raises ``WarehouseMissing`` naming the path when there is no completed load.
-    """
-    rows = _markers(spark, root).where(F.col("version").isNotNull()).collect()
-    if not rows:
-        raise WarehouseMissing(f"no complete warehouse at {root}: no completion marker")
-    version = max(r.version for r in rows)
-    counts = {r.table_name: r.row_count for r in rows if r.version == version}
-    return version, counts
+    """(version, {table: row_count}) of the newest committed version at ``root``."""
+    folders = stored_folders(spark, root)
+    counts: dict[str, int] = {}
+    for f in folders:
+        if f.table_name != STATES_TABLE:
+            counts[f.table_name] = counts.get(f.table_name, 0) + f.row_count
+    return folders[0].version, counts
 
 
 def has_complete_warehouse(spark: SparkSession, root: str) -> bool:
@@ -80,40 +84,62 @@ def has_complete_warehouse(spark: SparkSession, root: str) -> bool:
     return True
 
 
-def _table_path(root: str, version: str, name: str) -> str:
-    return os.path.join(root, "tables", version, name)
+def read_folders(spark: SparkSession, root: str, folders: list[Row], name: str) -> DataFrame:
+    """One table of a version, from the folders that its marker names."""
+    paths = [os.path.join(root, "tables", f.folder) for f in folders if f.table_name == name]
+    if name != "fact_sales":
+        return spark.read.parquet(*paths)
+    return spark.read.schema(FACT_SALES).parquet(*paths) if paths else spark.createDataFrame([], FACT_SALES)
 
 
-def write_warehouse(spark: SparkSession, wh: Warehouse, root: str,
-                    quarantine: DataFrame | None = None) -> DataFrame:
-    """Write the seven tables (and quarantine) as a new version and commit it if the keys hold.
+def write_folders(spark: SparkSession, root: str, version: str, name: str, df: DataFrame) -> list[Row]:
+    """Write a table's folders for a version that is not committed yet; returns their marker rows."""
+    folder = f"{version}/{name}"
+    path = os.path.join(root, "tables", folder)
+    row = Row("version", "table_name", "row_count", "folder", "month")
+    if name != "fact_sales":
+        df.write.mode("errorifexists").parquet(path)
+        return [row(version, name, spark.read.parquet(path).count(), folder, None)]
+    # Each file covers a few days, so that a date filter skips the others by their statistics;
+    # the order id splits days with many orders.
+    sorted_fact = df.repartitionByRange("date_id", "order_id").sortWithinPartitions("date_id")
+    sorted_fact.withColumn("month", F.expr("date_id div 100")).write.mode("errorifexists").partitionBy("month").parquet(path)
+    by_month = spark.read.schema(FACT_SALES + ", month int").parquet(path).groupBy("month").count().collect()
+    return [row(version, name, m["count"], f"{folder}/month={m.month}", m.month) for m in by_month]
+
+
+def commit(spark: SparkSession, root: str, version: str, folders: list[Row], written: list[Row]) -> None:
+    """Make ``folders`` the current version, if the keys of what was written for it hold.
 
-    Tables are written into a fresh version folder first. The foreign keys are then checked
-    on the stored copy, in one pass over the fact, so the fact is computed only once. Only a
-    clean version gets its completion marker; otherwise ``ConstraintViolation`` is raised and
-    readers keep seeing the previous version. Returns the load audit (table_name, row_count).
+    The keys are checked on the stored copy, in one pass over the fact. If one is missing,
+    ``ConstraintViolation`` is raised and readers keep seeing the previous version.
     """
-    version = _new_version()
-    tables = dict(wh.tables())
-    if quarantine is not None:
-        tables[QUARANTINE_TABLE] = quarantine
-    for name, df in tables.items():
-        if name == "fact_sales":
-            # Each file covers a few days, so that a date filter skips the others by their statistics;
-            # the order id splits days with many orders.
-            df = df.repartitionByRange("date_id", "order_id").sortWithinPartitions("date_id")
-        df.write.mode("errorifexists").parquet(_table_path(root, version, name))
-    stored = {name: spark.read.parquet(_table_path(root, version, name)) for name in tables}
-
-    orphans = [r for r in orphan_keys(Warehouse(**{n: stored[n] for n in WAREHOUSE_TABLES})).collect()
-               if r.orphan_rows]
+    tables = {name: read_folders(spark, root, folders, name) for name in WAREHOUSE_TABLES}
+    tables["fact_sales"] = read_folders(spark, root, written, "fact_sales")
+    orphans = [r for r in orphan_keys(Warehouse(**tables)).collect() if r.orphan_rows]
     if orphans:
         detail = ", ".join(f"{r.foreign_key}={r.orphan_rows}" for r in orphans)
         raise ConstraintViolation(f"orphan keys, version {version} not committed at {root}: {detail}")
-
-    counts = {name: df.count() for name, df in stored.items()}
-    marker = spark.createDataFrame([(version, n, c) for n, c in counts.items()], MARKER_SCHEMA)
+    marker = spark.createDataFrame([(version, *f[1:]) for f in folders], MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(os.path.join(root, "_markers", version))
+
+
+def write_warehouse(spark: SparkSession, wh: Warehouse, root: str, quarantine: DataFrame | None = None,
+                    states: DataFrame | None = None) -> DataFrame:
+    """Write the seven tables (and quarantine) as a new version and commit it if the keys hold.
+
+    With the ``states`` of all orders, the warehouse can be refreshed later. Returns the load audit
+    (table_name, row_count).
+    """
+    version = new_version()
+    tables = dict(wh.tables())
+    if quarantine is not None:
+        tables[QUARANTINE_TABLE] = quarantine
+    if states is not None:
+        tables[STATES_TABLE] = states
+    folders = [f for name, df in tables.items() for f in write_folders(spark, root, version, name, df)]
+    commit(spark, root, version, folders, folders)
+    counts = {name: sum(f.row_count for f in folders if f.table_name == name) for name in tables if name != STATES_TABLE}
     return audit_frame(spark, counts)
 
 
@@ -125,18 +151,28 @@ def audit_frame(spark: SparkSession, counts: dict[str, int], names: list[str] |
 
 
 def open_warehouse(spark: SparkSession, root: str, register: bool = True) -> Warehouse:
-    """Open the newest committed warehouse at ``root`` and expose its tables to SQL by name."""
-    version, _ = current_version(spark, root)
-    wh = Warehouse(**{name: spark.read.parquet(_table_path(root, version, name)) for name in WAREHOUSE_TABLES})
+    """Open the newest committed warehouse at ``root`` and expose its tables to SQL by name.
+
+    The result stays with that version, whatever is loaded later.
+    """
+    folders = stored_folders(spark, root)
+    wh = Warehouse(**{name: read_folders(spark, root, folders, name) for name in WAREHOUSE_TABLES})
     if register:
         wh.register(spark)
     return wh
 
 
 def open_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The rejected feed rows stored with the newest committed load."""
-    version, _ = current_version(spark, root)
-    return spark.read.parquet(_table_path(root, version, QUARANTINE_TABLE))
+    """The rejected feed rows of the newest committed version, without conflicts that were settled since."""
+    folders = stored_folders(spark, root)
+    rejected = read_folders(spark, root, folders, QUARANTINE_TABLE)
+    if sum(f.table_name == QUARANTINE_TABLE for f in folders) == 1:
+        return rejected
+    disputed = F.col("reason") == "conflict"
+    states = read_folders(spark, root, folders, STATES_TABLE).join(
+        rejected.where(disputed).select("order_id").distinct(), "order_id", "left_semi")
+    open_ = conflicting_orders(merge_extremes(states)).withColumnRenamed("conflict_ts", "ingested_at")
+    return rejected.where(~disputed).unionByName(rejected.where(disputed).join(open_, ["order_id", "ingested_at"], "left_semi"))
 
 
 # Joining the stored fact back to its dimensions, in SQL over the registered tables.

@@ -7,8 +7,10 @@ import os
 
 from conftest import T0, feed_row, make_feed
 
-from orderlake.operators import admission, reports
-from orderlake.streaming import feed_stream
+from orderlake.operators import admission, reports, star
+from orderlake.schema import BUSINESS_COLUMNS
+from orderlake.sources import warehouse_store
+from orderlake.streaming import feed_stream, warehouse_stream
 
 
 def landing(spark, tmp_path, rows_per_file):
@@ -77,6 +79,23 @@ def test_admission_changes_compact_to_admitted_orders(spark, tmp_path):
     assert [r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["null_text"]
 
 
+def test_warehouse_follows_the_stream_across_a_restart(spark, tmp_path):
+    day = lambda n: T0 + dt.timedelta(days=n)
+    # The last file settles the conflict that the one before it brings.
+    rest = [[feed_row(9, region=None, at=day(3)), feed_row(3, units=1, at=day(3)), feed_row(3, units=2, at=day(3))], [feed_row(3, at=day(4))]]
+    path, root, cp = landing(spark, tmp_path, BATCHES), str(tmp_path / "warehouse"), str(tmp_path / "cp")
+    for landed, extra, reasons in [(BATCHES, [], []), (BATCHES + rest[:1], rest[0], ["conflict", "conflict", "null_text"]),
+                                   (BATCHES + rest, rest[1], ["null_text"])]:
+        if extra:
+            make_feed(spark, extra).coalesce(1).write.parquet(f"{path}/f={len(landed):03d}")
+        query = warehouse_stream.start_warehouse(spark, path, root, cp, files_per_batch=2)
+        query.processAllAvailable()
+        query.stop()
+        stored = star.named_fact(warehouse_store.open_warehouse(spark, root)).select(*BUSINESS_COLUMNS)
+        assert sorted(stored.collect()) == sorted(admission.admitted_orders(make_feed(spark, [r for b in landed for r in b])).collect())
+        assert sorted(r.reason for r in warehouse_store.open_quarantine(spark, root).collect()) == reasons
+
+
 def test_views_without_orders(spark, tmp_path):
     nothing = str(tmp_path / "nothing")
     os.makedirs(nothing)
