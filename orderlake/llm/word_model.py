@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ SHARED = 3
 NOVELTY = 2000.0
 
 #: Text that one block of documents holds, in bytes.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 32 << 20
 
 #: The token after the last word of a text, also the context before the first. No word can hold it.
 END = b"\n"
@@ -47,7 +46,16 @@ END = b"\n"
 #: Marks keys that are hashes of words; all others are windows.
 WORD = np.uint64(1 << 63)
 
-BLOCK = "block long, key long, n long, doc_id long, trained boolean, text string"
+#: What a block gets back, as lists: costs of its windows, and counts of its words in training texts.
+ANSWERS = {
+    "windows": "CASE WHEN key >= 0 THEN key END",
+    "costs": "CASE WHEN key >= 0 THEN CAST(value AS float) END",
+    "words": "CASE WHEN key < 0 THEN key END",
+    "counts": "CASE WHEN key < 0 THEN CAST(value AS bigint) END",
+}
+
+#: Rows of a block: a key with its count, or compressed documents.
+BLOCK = pa.schema([("block", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("docs", pa.binary())])
 
 
 def _windows(data: np.ndarray, length: int) -> np.ndarray:
@@ -103,16 +111,15 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _blocks(docs: DataFrame, order: int, block_bytes: int) -> DataFrame:
     """Deal documents (doc_id, train, text) to blocks.
 
-    A block has a row for each document and one for each distinct window and word, with its number
-    of occurrences in documents to learn from.
+    A block has a row for each distinct window and word, with its number of occurrences in documents
+    to learn from, and rows that hold its documents, about 1 MB of them each.
     """
 
     def keys_of(block: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys, n = _summed(*map(np.concatenate, zip(*found)))
-        none = [pa.nulls(len(keys), kind) for kind in (pa.int64(), pa.bool_(), pa.string())]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(keys), block)), pa.array(keys.view(np.int64)), pa.array(n), *none],
-            ["block", "key", "n", "doc_id", "trained", "text"])
+            [pa.array(np.full(len(keys), block)), pa.array(keys.view(np.int64)), pa.array(n), pa.nulls(len(keys), pa.binary())],
+            schema=BLOCK)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -121,11 +128,10 @@ def _blocks(docs: DataFrame, order: int, block_bytes: int) -> DataFrame:
         for batch in batches:
             train = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             for first, last, windows, starts, tokens, n_tokens in _spelled(batch.column(2), order, min(block_bytes, 1 << 20)):
-                n = last - first
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, block)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-                     *(batch.column(c)[first:last] for c in range(3))],
-                    ["block", "key", "n", "doc_id", "trained", "text"])
+                packed = pa.BufferOutputStream()
+                with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(batch[first:last])
+                yield pa.RecordBatch.from_pylist([{"block": block, "docs": packed.getvalue().to_pybytes()}], BLOCK)
                 learnt = np.repeat(train[first:last], n_tokens)
                 for keys, mask in ((tokens, learnt), (windows, np.repeat(learnt, np.diff(starts, append=len(windows))))):
                     found.append(_counted(keys[mask]))
@@ -138,7 +144,7 @@ def _blocks(docs: DataFrame, order: int, block_bytes: int) -> DataFrame:
         if found:
             yield keys_of(block, found)
 
-    return docs.mapInArrow(compute, BLOCK)
+    return docs.mapInArrow(compute, "block long, key long, n long, docs binary")
 
 
 def _entries(windows: np.ndarray, n: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray]:
@@ -231,13 +237,13 @@ def window_costs(windows: DataFrame, order: int = ORDER) -> DataFrame:
     return windows.select("key", "n").repartition(suffix).mapInArrow(compute, "key long, value double")
 
 
-def _scored_blocks(found: DataFrame, order: int, n_tokens: int, n_kinds: int) -> DataFrame:
+def _scored_blocks(docs: DataFrame, answers: DataFrame, order: int, n_tokens: int, n_kinds: int) -> DataFrame:
     """Score the documents of each block by the costs of its windows and the counts of its words."""
 
-    def compute(table: pa.Table) -> pa.Table:
-        is_key = pc.is_valid(table["key"])
-        known = table.filter(is_key)
-        keys, values = known["key"].to_numpy().view(np.uint64), known["value"].to_numpy()
+    def compute(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        lists = {c: answers[c].combine_chunks().flatten().to_numpy() for c in ANSWERS}
+        keys = np.concatenate([lists["windows"], lists["words"]]).view(np.uint64)
+        values = np.concatenate([lists["costs"].astype(np.float64), lists["counts"]])
         sort = np.argsort(keys)
         keys, values = keys[sort], values[sort]
 
@@ -247,9 +253,8 @@ def _scored_blocks(found: DataFrame, order: int, n_tokens: int, n_kinds: int) ->
             out[sort] = values[np.searchsorted(keys, wanted[sort])]
             return out
 
-        docs = table.filter(pc.invert(is_key)).select(["doc_id", "trained", "text"])
         out = []
-        for batch in docs.to_batches():
+        for batch in (batch for packed in docs["docs"] for batch in pa.ipc.open_stream(packed.as_buffer())):
             for first, last, windows, starts, tokens, lengths in _spelled(batch.column(2), order):
                 model = np.add.reduceat(look_up(windows), starts)
                 seen = look_up(tokens)
@@ -274,7 +279,7 @@ def _scored_blocks(found: DataFrame, order: int, n_tokens: int, n_kinds: int) ->
                 }))
         return pa.concat_tables(out)
 
-    return found.groupBy("block").applyInArrow(
+    return docs.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(
         compute, "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double")
 
 
@@ -297,9 +302,11 @@ def score_documents(docs: DataFrame, order: int = ORDER, block_bytes: int = BLOC
     words = counts.where("key < 0")
     n_tokens, n_kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     values = window_costs(counts.where("key >= 0"), order).unionAll(words.select("key", F.col("n").cast("double")))
-    answers = found.select("block", "key").join(values, "key")
-    both = blocks.where("key IS NULL").drop("n").unionByName(answers, allowMissingColumns=True)
-    return _scored_blocks(both, order, n_tokens, n_kinds).withColumn("train_tokens", F.lit(n_tokens).cast("long"))
+    # Lists take a third of the room that a row for each answer would.
+    answers = found.select(F.col("block").alias("of_block"), "key").join(values, "key").groupBy("of_block").agg(
+        *[F.expr(f"collect_list({answer}) AS {name}") for name, answer in ANSWERS.items()])
+    docs = blocks.where("docs IS NOT NULL").select("block", "docs")
+    return _scored_blocks(docs, answers, order, n_tokens, n_kinds).withColumn("train_tokens", F.lit(n_tokens).cast("long"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
