@@ -13,6 +13,7 @@ its pairs once, however often it occurs, and gets one answer for it, so common p
 from __future__ import annotations
 
 import functools
+import json
 import re
 from array import array
 from collections.abc import Iterator
@@ -38,9 +39,12 @@ KEPT_PARTS = 500_000
 #: White space as the tokenizers know it.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
-#: A space after a word and all up to the next such space. No token of either kind reaches across.
-#: A space that ends the text stays with the word before it.
-PART = re.compile(rf" (?:[^ ]+|(?<=[{SPACE}]) | \Z)*")
+#: Where a text can be cut, as no token of either kind reaches across: a space after a word. One at
+#: the end stays with the word.
+CUT = re.compile(rf" (?<![{SPACE}] )(?!\Z)")
+
+#: How byte-level BPE of this kind cuts text into words before it merges anything.
+WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ALIGNED = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
            "places array<int>, times array<int>, pairs array<long>, counts array<long>")
@@ -51,16 +55,18 @@ class TokenPair:
 
     def __init__(self, byte_file: bytes, piece_file: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer, decoders
-
-        self.a = Tokenizer.from_str(byte_file.decode())
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
+
+        # The file writes each byte as one character: those that are visible as themselves, others from U+0100 on.
+        spec = json.loads(byte_file)
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - {*visible}))}
+        special = {token["content"] for token in spec["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.a = Encoding("bytes", pat_str=WORD, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=piece_file)
-        # A byte-level token has one character for every byte.
-        vocabulary = self.a.get_vocab()
-        self.bytes_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.bytes_a[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.text_a = decoders.ByteLevel()
+        self.bytes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.bytes_a[list(ranks.values())] = [len(token) for token in ranks]
         self.text_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                        else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.vocab_size())]
         self.bytes_b = np.array([len(text) for text in self.text_b])
@@ -69,20 +75,20 @@ class TokenPair:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, ...]:
         """Ids of all texts under both tokenizers with their numbers per text; none if they lose a byte.
 
-        Each text begins with a space, which the second tokenizer would add by itself.
+        A text that is not empty gets a space before it, which the second tokenizer adds by itself.
         """
-        parts = [PART.findall(text) for text in texts]
+        parts = [CUT.split(" " + text)[1:] if text else [] for text in texts]
         distinct = set(chain.from_iterable(parts))
         new = distinct - self.places.keys()
         if len(self.places) + len(new) > KEPT_PARTS:
             self.places, self.ids_a, self.ids_b, self.whole, new = {}, Lists(), Lists(), array("b"), distinct
         new = list(new)
         self.places.update(zip(new, count(len(self.places))))
-        for encoded in self.a.encode_batch_fast(new, add_special_tokens=False):
-            self.ids_a.append(encoded.ids)
-        for part, ids in zip(new, self.b.encode([part[1:] for part in new], num_threads=1)):
+        for part in new:
+            self.ids_a.append(self.a.encode_ordinary(" " + part))
+        for part, ids in zip(new, self.b.encode(new, num_threads=1)):
             self.ids_b.append(ids)
-            self.whole.append(b"".join([self.text_b[i] for i in ids]) == part.encode())
+            self.whole.append(b"".join([self.text_b[i] for i in ids])[1:] == part.encode())
         n_parts = np.array([len(found) for found in parts], np.int64)
         places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(parts)), np.int64, n_parts.sum())
         whole = sums(np.frombuffer(self.whole, np.int8)[places], n_parts) == n_parts
@@ -102,40 +108,38 @@ def align(ends_a: list[int], ends_b: list[int]) -> tuple[np.ndarray, ...]:
 
     Returns the last index of each group in both lists, then the indices of all linked pairs.
     """
-    group_a, group_b, link_a, link_b = array("i"), array("i"), array("i"), array("i")
-    i = j = 0
-    while i < len(ends_a):
+    n, i, j, steps = len(ends_a), 0, 0, []  # steps: where links begin, how many, and whether each ends a group
+    while i < n:
         # One token against one, as far as the offsets agree at the shift j - i.
         same, step = 0, 1
-        while i + same < len(ends_a) and ends_a[i + same:i + same + step] == ends_b[j + same:j + same + step]:
+        while ends_a[i + same:i + same + step] == ends_b[j + same:j + same + step] and i + same < n:
             same, step = same + step, 2 * step
-        same = min(same, len(ends_a) - i)
-        while step > 1 and i + same < len(ends_a):
+        while step > 1 and i + same < n:
             step //= 2
             if ends_a[i + same:i + same + step] == ends_b[j + same:j + same + step]:
                 same += step
-        same = min(same, len(ends_a) - i)
         if same:
-            for found, start in ((group_a, i), (link_a, i), (group_b, j), (link_b, j)):
-                found.extend(range(start, start + same))
+            same = min(same, n - i)
+            steps += i, j, same, 1
             i, j = i + same, j + same
-            if i == len(ends_a):
+            if i == n:
                 break
         # An irregular group: step past the token that ends first until both end together.
-        while True:
-            link_a.append(i)
-            link_b.append(j)
-            ahead = ends_a[i] - ends_b[j]
-            if ahead == 0:
-                break
-            if ahead < 0:
+        end_a, end_b = ends_a[i], ends_b[j]
+        while end_a != end_b:
+            steps += i, j, 1, 0
+            if end_a < end_b:
                 i += 1
+                end_a = ends_a[i]
             else:
                 j += 1
-        group_a.append(i)
-        group_b.append(j)
+                end_b = ends_b[j]
+        steps += i, j, 1, 1
         i, j = i + 1, j + 1
-    return tuple(np.frombuffer(found, np.int32) if found else np.zeros(0, np.int32) for found in (group_a, group_b, link_a, link_b))
+    first_a, first_b, length, ends = np.array(steps, np.int64).reshape(-1, 4).T
+    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    link_a, link_b, ends = np.repeat(first_a, length) + place, np.repeat(first_b, length) + place, np.repeat(ends, length) == 1
+    return link_a[ends], link_b[ends], link_a, link_b
 
 
 def _spelled(ids: np.ndarray, last: np.ndarray, names: pa.Array) -> pa.Array:
@@ -194,7 +198,7 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str, folder: str |
         for batch in batches:
             for first, last, data, offsets in pieces(batch.column(1)):
                 texts = batch.column(1)[first:last].to_pylist()
-                ids_a, n_a, ids_b, n_b = tokenizers.encode([" " + text if text else "" for text in texts])
+                ids_a, n_a, ids_b, n_b = tokenizers.encode(texts)
                 group_a, group_b, link_a, link_b = align(
                     np.cumsum(tokenizers.bytes_a[ids_a]).tolist(), np.cumsum(tokenizers.bytes_b[ids_b]).tolist())
                 upto = np.cumsum(n_a)

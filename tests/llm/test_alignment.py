@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from orderlake.llm import alignment
 from orderlake.llm.stages import stored
@@ -41,9 +42,11 @@ def expected(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]), "rb") as a, \
             open(os.path.join(os.environ["TOKENIZER_DIR"], FILES[1]), "rb") as b:
         pair = alignment.TokenPair(a.read(), b.read())
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]))
+    tokenizer.encode_special_tokens = True
     found, counts = {}, Counter()
     for i, text in docs:
-        a = pair.a.encode(" " + text, add_special_tokens=False).ids if text else []
+        a = tokenizer.encode(" " + text, add_special_tokens=False).ids if text else []
         b = pair.b.encode(text) if text else []
         if b"".join(pair.text_b[t] for t in b) != (" " + text if text else "").encode():
             a = b = []
