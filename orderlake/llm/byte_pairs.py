@@ -221,8 +221,10 @@ def decode(encoded: DataFrame, name: str, folder: str | None = None) -> DataFram
             for at in range(0, len(batch), 256):
                 part = batch[at:at + 256]
                 ids = part.column(len(kept))
-                lists = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values), mask=ids.is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], pc.binary_join(lists, " ")], [*kept, "text"])
+                ends = pa.array(np.append(0, np.cumsum(ids.value_lengths().fill_null(0))), pa.int32())
+                texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids.flatten())), " ")
+                texts = pc.if_else(ids.is_valid(), texts, None)
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], texts], [*kept, "text"])
 
     fields = [encoded.schema[c] for c in kept] + [T.StructField("text", T.StringType())]
     return encoded.select(*[F.col(f"`{c}`") for c in [*kept, "ids"]]).mapInArrow(compute, T.StructType(fields))

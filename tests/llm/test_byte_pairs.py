@@ -49,6 +49,13 @@ def test_starting_anew_changes_nothing(tokenizer, monkeypatch):
         assert encoder.encode([text.encode()])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_decoding_many_rows(spark, tokenizer):
+    rows = [(i, None if i % 7 == 0 else [320 + i, 512]) for i in range(700)]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").coalesce(1)
+    got = {r.doc_id: r.text for r in byte_pairs.decode(encoded, NAME).collect()}
+    assert got == {i: ids and tokenizer.decode(ids, skip_special_tokens=False) for i, ids in rows}
+
+
 def test_null_ids_and_empty_tables(spark):
     none = spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>")
     assert [r.text for r in byte_pairs.decode(none, NAME).orderBy("doc_id").collect()] == [None, ""]
