@@ -16,7 +16,7 @@ import functools
 import json
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,10 @@ from pyspark.sql import types as T
 
 from orderlake.llm.tables import read_table
 from orderlake.llm.texts import pieces
-from orderlake.llm.vocabularies import Lists, shared_file
+from orderlake.llm.vocabularies import Lists, shared_file, sums
 
 #: Parts of text that a task keeps encoded. Beyond them it begins anew, which costs time and changes nothing.
-KEPT_PARTS = 1_000_000
+KEPT_PARTS = 800_000
 
 
 class MergeRules:
@@ -124,6 +124,19 @@ def encode_words(words: Iterable[str], rules: MergeRules) -> dict[str, list[int]
     return found
 
 
+class Numbers(dict):
+    """Gives each new key the next number, and remembers which keys are new."""
+
+    def __init__(self):
+        super().__init__()
+        self.new = []
+
+    def __missing__(self, key: bytes | int | str) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+
 class TextEncoder:
     """Encodes texts by a tokenizer file with a byte-level BPE model whose words have an end mark.
 
@@ -139,7 +152,14 @@ class TextEncoder:
         self.rules = MergeRules(spec["model"]["vocab"], spec["model"]["merges"], spec["model"]["end_of_word_suffix"])
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.cut = re.compile("|".join(f"({re.escape(text)})" for text in sorted(self.added, key=len, reverse=True)) or "(?!)")
-        self.places, self.ids = {}, Lists()
+        # The rule by which text is cut into words, for plain ASCII.
+        (rule,) = (step["pattern"]["Regex"] for step in spec["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split")
+        self.plain = re.compile(rule.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9"), re.ASCII)
+        self._start_anew()
+
+    def _start_anew(self) -> None:
+        self.parts, self.words = Numbers(), Numbers()
+        self.words_of_part, self.ids_of_word = Lists(), Lists()
 
     def _words(self, part: str) -> list[int | str]:
         """The words of a part of text in symbols, and the ids of added tokens within it."""
@@ -147,8 +167,8 @@ class TextEncoder:
         for piece in filter(None, self.cut.split(part)):
             if piece in self.added:
                 found.append(self.added[piece])
-            elif piece.isascii() and piece.isalpha():
-                found.append(self.rules.spelled(piece.lower()))
+            elif piece.isascii() and piece.isprintable():
+                found += map(self.rules.spelled, self.plain.findall(piece.lower()))
             else:
                 words = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(piece))
                 found += [self.rules.spelled(word) for word, _ in words]
@@ -156,21 +176,22 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and how many each has."""
+        if len(self.parts) > KEPT_PARTS:
+            self._start_anew()
         parts = [text.split() for text in texts]
-        distinct = set(chain.from_iterable(parts))
-        new = distinct - self.places.keys()
-        if len(self.places) + len(new) > KEPT_PARTS:
-            self.places, self.ids, new = {}, Lists(), distinct
-        words = [self._words(part.decode()) for part in new]
-        tokens = encode_words({word for found in words for word in found if isinstance(word, str)}, self.rules)
-        self.places.update(zip(new, count(len(self.places))))
-        for found in words:
-            self.ids.append(chain.from_iterable([tokens[word] if isinstance(word, str) else [word] for word in found]))
         n_parts = np.array([len(text) for text in parts], np.int64)
-        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(parts)), np.int64, n_parts.sum())
-        ids, lengths = self.ids.joined(places)
-        ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(n_parts))]
-        return ids, np.diff(ends)
+        places = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(parts)), np.int64, n_parts.sum())
+        for part in self.parts.new:
+            self.words_of_part.append(map(self.words.__getitem__, self._words(part.decode())))
+        tokens = encode_words((word for word in self.words.new if isinstance(word, str)), self.rules)
+        for word in self.words.new:
+            self.ids_of_word.append(tokens[word] if isinstance(word, str) else [word])
+        self.parts.new.clear()
+        self.words.new.clear()
+
+        words, n_words = self.words_of_part.joined(places)
+        ids, n_ids = self.ids_of_word.joined(words)
+        return ids, sums(n_ids, sums(n_words, n_parts))
 
 
 @functools.lru_cache(maxsize=1)
