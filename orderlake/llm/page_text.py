@@ -16,21 +16,25 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.tables import read_table
 
-#: Comments, declarations, and tags with their attributes.
+#: Comments, declarations, and tags with their attributes. A quote counts only right after an equals
+#: sign. What is not closed runs to the end of the page, as in a browser.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"""
+    r"""((?:=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))|[^>])*+)(?:>|\Z)""", re.S)
 
 #: An attribute's name and, if it has one, its value with any quotes.
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 
-#: Style declarations that hide an element.
-HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+#: Style declarations that take an element away with all that it holds, or set whether its own text is seen.
+REMOVING = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(\w+)", re.I)
 
 #: Elements that can stand in a head. Any other one, or text, ends it.
 IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 
 #: Elements whose content is not shown, and of those the ones whose content is not markup.
-UNSEEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "audio", "video", "svg", "datalist"}
+UNSEEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "audio", "video", "datalist",
+          "defs", "desc", "metadata"}
 RAW = {"script", "style", "title", "iframe"}
 
 #: Elements without content.
@@ -57,12 +61,12 @@ ENDS = {
 } | {tag: ({"p"}, {"td", "th", "table", "li", "button"}) for tag in BLOCKS - {"li", "dt", "dd", "body", "html"}}
 
 
-def hides(attributes: str) -> bool:
-    """Whether a tag's attributes hide its element. Of attributes with the same name the first counts."""
+def read_attributes(text: str) -> dict[str, str]:
+    """A tag's attributes by name. Of those with the same name the first counts."""
     found: dict[str, str] = {}
-    for name, value in ATTRIBUTE.findall(attributes):
-        found.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
-    return "hidden" in found or bool(HIDING.search(unescape(found.get("style", ""))))
+    for name, value in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape(value[1:-1] if value[:1] in ("'", '"') else value))
+    return found
 
 
 class Flow:
@@ -116,26 +120,33 @@ class Flow:
 
 
 class Element:
-    """An open element: its tag, whether it is shown, and where its text goes."""
+    """An open element: its tag, whether it is there and seen, and where its text goes."""
 
-    def __init__(self, tag: str, shown: bool, flow: Flow, as_is: bool = False):
-        self.tag, self.shown, self.flow, self.as_is = tag, shown, flow, as_is
+    def __init__(self, tag: str, there: bool, seen: bool, flow: Flow, as_is: bool = False, span: int = 1):
+        self.tag, self.there, self.seen, self.flow, self.as_is, self.span = tag, there, seen, flow, as_is, span
         self.items = 0
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[tuple[list[str], int]]] = []
 
 
-def _table_lines(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each with its lines, as text with aligned columns."""
-    widths: list[int] = []
+def _table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
+    """Rows of cells, each with its lines and the columns that it spans, as text with aligned columns."""
+    columns = max(map(len, rows), default=0)
+    widths, placed = [0] * (columns + 1), []
     for row in rows:
-        for at, cell in enumerate(row[:-1] if len(row) > 1 else []):
-            widths += [0] * (at + 1 - len(widths))
-            widths[at] = max(widths[at], max(map(len, cell), default=0))
+        at, cells = 0, []
+        for lines, span in row:
+            end = max(at + 1, min(at + span, columns))
+            cells.append((at, end, lines))
+            if end == at + 1 and len(cells) < len(row):
+                widths[min(at, columns)] = max(widths[min(at, columns)], max(map(len, lines), default=0))
+            at = end
+        placed.append(cells)
     out = []
-    for row in rows:
-        for level in range(max(map(len, row), default=0)):
-            cells = [cell[level] if level < len(cell) else "" for cell in row]
-            out.append(" | ".join(c.ljust(widths[at]) if at + 1 < len(cells) else c for at, c in enumerate(cells)).rstrip())
+    for cells in placed:
+        for level in range(max((len(lines) for _, _, lines in cells), default=0)):
+            texts = [lines[level] if level < len(lines) else "" for _, _, lines in cells]
+            padded = [t.ljust(sum(widths[at:end]) + 3 * (end - at - 1)) for t, (at, end, _) in zip(texts, cells[:-1])]
+            out.append(" | ".join([*padded, texts[-1]]).rstrip())
     return out
 
 
@@ -143,21 +154,22 @@ class Page:
     """Builds the tree of open elements and writes what is shown."""
 
     def __init__(self):
-        self.open = [Element("", True, Flow())]
+        self.open = [Element("", True, True, Flow())]
+        self.places: dict[str, list[int]] = {}  # where elements of each tag are open
+
+    def last(self, *tags: str) -> int:
+        """Where the innermost open element with one of these tags is; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.close(len(self.open) - 1)
         ended, limits = ENDS.get(tag, ((), ()))
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in ended:
-                self.close(at)
-                break
-            if self.open[at].tag in limits:
-                break
+        if self.last(*ended) > self.last(*limits):
+            self.close(self.last(*ended))
         if tag in ("td", "th") and self.open[-1].tag != "tr":
             self.start("tr", "")
-        if tag == "tr" and not any(e.tag == "table" for e in self.open):
+        if tag == "tr" and not self.last("table"):
             self.start("table", "")
         top = self.open[-1]
         if tag in BLOCKS:
@@ -166,36 +178,39 @@ class Page:
             top.flow.end_line(True)
         if tag in VOID:
             return
-        shown = top.shown and tag not in UNSEEN and not (attributes and hides(attributes))
+        found = read_attributes(attributes) if attributes else {}
+        style = found.get("style", "")
+        there = top.there and tag not in UNSEEN and "hidden" not in found and not REMOVING.search(style)
+        visibility = VISIBILITY.findall(style)
+        seen = visibility[-1].lower() not in ("hidden", "collapse") if visibility else top.seen
+        span = re.match(r"\s*0*([1-9]\d{0,3})", found.get("colspan", ""))
         own_flow = tag in ("li", "td", "th", "table", "blockquote")
-        self.open.append(Element(tag, shown, Flow() if own_flow else top.flow, tag in ("pre", "textarea") or top.as_is))
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append(Element(
+            tag, there, seen, Flow() if own_flow else top.flow, tag in ("pre", "textarea") or top.as_is, int(span[1]) if span else 1))
 
     def end(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                self.close(at)
-                return
-            if self.open[at].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot", "body", "html"):
-                return
+        inside = () if tag in ("tr", "table", "tbody", "thead", "tfoot", "body", "html") else ("td", "th", "table")
+        if self.last(tag) and self.last(tag) >= self.last(*inside):
+            self.close(self.last(tag))
 
     def close(self, down_to: int) -> None:
         while len(self.open) > down_to:
             done = self.open.pop()
+            self.places[done.tag].pop()
             into = self.open[-1].flow
             if done.tag in ("td", "th"):
-                row = next((e for e in reversed(self.open) if e.tag == "tr"), None)
-                if done.shown and row:
-                    row.rows.append(done.flow.finished())
+                if done.there and self.last("tr"):
+                    self.open[self.last("tr")].rows.append((done.flow.finished(), done.span))
             elif done.tag == "tr":
-                table = next((e for e in reversed(self.open) if e.tag == "table"), None)
-                if done.rows and table:
-                    table.rows.append(done.rows)
+                if done.rows and self.last("table"):
+                    self.open[self.last("table")].rows.append(done.rows)
             elif done.tag == "table":
                 into.add_lines(done.flow.finished() + _table_lines(done.rows))
             elif done.tag == "li":
                 lines = done.flow.finished()
-                if done.shown and lines:
-                    parent = next((e for e in reversed(self.open) if e.tag in ("ul", "ol")), self.open[-1])
+                if lines:
+                    parent = self.open[self.last("ul", "ol") or -1]
                     parent.items += 1
                     mark = f"{parent.items}. " if parent.tag == "ol" else "- "
                     into.add_lines([mark + lines[0]] + [" " * len(mark) + x if x else x for x in lines[1:]])
@@ -208,12 +223,15 @@ class Page:
         if self.open[-1].tag == "head" and text.strip():
             self.close(len(self.open) - 1)
         top = self.open[-1]
-        if top.shown and text:
+        if top.there and top.seen and text:
             top.flow.add(unescape(text), top.as_is)
 
 
 def visible_text(html: str | None) -> str:
-    """Lay out the visible text of a page. A null or empty page has none."""
+    """Lay out the visible text of a page. A null or empty page has none.
+
+    Time grows with the length of the page, however its tags are nested or left open.
+    """
     page, at, html = Page(), 0, html or ""
     while tag := MARKUP.search(html, at):
         page.text(html[at:tag.start()])
@@ -233,7 +251,10 @@ def visible_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """Add the visible ``text`` of ``html`` (replacing a column of that name) to pages."""
+    """Add the visible ``text`` of ``html`` (replacing a column of that name) to pages.
+
+    Every row is laid out on its own, so repeated rows give repeated results.
+    """
 
     @F.pandas_udf("string")
     def render(html: pd.Series) -> pd.Series:

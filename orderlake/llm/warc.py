@@ -118,7 +118,7 @@ def read_archives(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
     rows = spark.read.option("lineSep", _first_line(archive_id)).text(path)
     head = F.substring_index("value", BLANK, 1)
     rest = F.expr(f"substring(value, length(head) + {len(BLANK) + 1})")
-    field = lambda name, form: F.regexp_extract("head", rf"(?m)^{name}: {form}\r?$", 1)
+    field = lambda name, form: F.regexp_extract("head", rf"(?md)^{name}: {form}\r?$", 1)
     parsed = (
         rows.select("value", head.alias("head"))
         .withColumn("record_type", field("WARC-Type", r"(\w+)"))
@@ -133,10 +133,10 @@ def read_archives(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
     uri = field("WARC-Target-URI", "(.*?)")
     stated = F.regexp_extract("http", r"Content-Length: (\d+)", 1)
     return parsed.select(
-        F.expr("try_cast(regexp_extract(head, 'WARC-Record-ID: <urn:record:(-?[0-9]+)>', 1) AS BIGINT)").alias("record_id"),
+        field("WARC-Record-ID", "<urn:record:(-?[0-9]+)>").try_cast("long").alias("record_id"),
         F.when(F.col("head").contains(f"{CRLF}WARC-Target-URI: ") | F.col("head").startswith("WARC-Target-URI: "), uri).alias("uri"),
         "record_type",
-        F.expr("try_cast(regexp_extract(head, 'WARC-Refers-To: <urn:record:(-?[0-9]+)>', 1) AS BIGINT)").alias("refers_to"),
+        field("WARC-Refers-To", "<urn:record:(-?[0-9]+)>").try_cast("long").alias("refers_to"),
         F.coalesce(F.octet_length("payload").cast("long"), stated.cast("long")).alias("payload_bytes"),
         F.coalesce(F.sha1(F.encode("payload", "UTF-8")), field("WARC-Payload-Digest", "sha1:([0-9a-f]+)")).alias("payload_digest"),
         "payload",

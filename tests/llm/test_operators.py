@@ -206,6 +206,16 @@ def test_archives_keep_one_copy_and_read_back(spark, tmp_path):
     assert got[1].payload_bytes == len(long.encode())
 
 
+def test_archive_headers_are_not_read_from_urls(spark, tmp_path):
+    header = "WARC-Refers-To: <urn:record:9>"
+    uris = [header, "x" + chr(0x2028) + header, "x\r" + header, "x\r\nWARC-Record-ID: <urn:record:9>"]
+    rows = [(i, uri, "text") for i, uri in enumerate(uris)]
+    resolved = warc.resolve_revisits(spark.createDataFrame(rows, "record_id long, uri string, payload string"))
+    archive = warc.write_archives(resolved, str(tmp_path / "archive"))
+    got = warc.read_archives(spark, str(tmp_path / "archive"), archive).collect()
+    assert sorted((r.record_id, r.refers_to) for r in got) == [(i, None) for i in range(len(uris))]
+
+
 def test_line_chain_learns_and_scores(spark):
     good = [(i, "\n".join(" ".join(made_up_words(i * 9 + k, 12)) for k in range(5)), 1) for i in range(60)]
     bad = [(100 + i, "\n".join(" ".join(w + "$$$" for w in made_up_words(i * 7 + k, 12)) for k in range(5)), 0) for i in range(60)]
