@@ -213,6 +213,17 @@ class SelectionResults:
             total("net_revenue").alias("revenue"), F.sum("units_sold").cast("bigint").alias("units_sold")
         )
 
+    def by_product(self) -> DataFrame:
+        """Per selection and (category, product) with matches: revenue and units sold, unrounded.
+
+        Products are too many for the daily cube, so the orders are first summed up by product, day
+        and key combination, and each selection picks from those sums.
+        """
+        products = self.sales.groupBy(*KEY_COLUMNS, "product_name", "order_date").agg(
+            total("net_revenue").alias("net_revenue"), F.sum(F.col("units_sold").cast("bigint")).alias("units_sold"))
+        return selected_cells(products, self.selections).groupBy("selection_id", "category", "product_name").agg(
+            total("net_revenue").alias("revenue"), F.sum("units_sold").cast("bigint").alias("units_sold"))
+
     def outliers(self, trend: DataFrame | None = None) -> DataFrame:
         """Outlier months of each selection's gap-filled trend, at its own threshold (default 2.0)."""
         trend = trend if trend is not None else self.monthly_trend()

@@ -69,6 +69,10 @@ SELECT selection_id, category, sum(net_revenue) AS revenue, CAST(sum(units_sold)
 FROM matches GROUP BY 1, 2
 """)
 
+SELECTION_PRODUCT_BREAKDOWN_SQL = _with("""
+SELECT selection_id, category, product_name, sum(net_revenue) AS revenue, sum(units_sold) AS units_sold
+FROM matches GROUP BY 1, 2, 3""")
+
 SELECTION_OUTLIERS_SQL = _with(""",
 z AS (
   SELECT t.*, coalesce(s.z_threshold, 2.0) AS threshold,
@@ -131,6 +135,11 @@ def selection_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection_results(spark, data_dir).by_category()
 
 
+def selection_product_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per selection, revenue and units sold by product."""
+    return selection_results(spark, data_dir).by_product()
+
+
 def selection_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per selection, outlier months of its gap-filled monthly net revenue."""
     return selection_results(spark, data_dir).outliers()

@@ -51,6 +51,7 @@ CASES = [
     (selection_jobs.monthly_trend, selection_jobs.MONTHLY_TREND_SQL),
     (selection_jobs.selection_by_region, selection_jobs.SELECTION_BY_REGION_SQL),
     (selection_jobs.selection_by_category, selection_jobs.SELECTION_BY_CATEGORY_SQL),
+    (selection_jobs.selection_product_breakdown, selection_jobs.SELECTION_PRODUCT_BREAKDOWN_SQL),
     (selection_jobs.selection_outliers, selection_jobs.SELECTION_OUTLIERS_SQL),
     (selection_jobs.selection_preview, selection_jobs.SELECTION_PREVIEW_SQL),
     (selection_jobs.selection_chart_series, selection_jobs.SELECTION_CHART_SERIES_SQL),
