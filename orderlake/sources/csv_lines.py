@@ -65,11 +65,11 @@ def _unquote(field: Column) -> Column:
     return F.when(text != "", text)
 
 
-def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse numbered CSV lines into (accepted, rejected).
+def checked_sales_lines(lines: DataFrame) -> DataFrame:
+    """Parse numbered CSV lines: file_name, line_no, line, reason and the 14 business columns.
 
-    accepted: file_name, line_no and the 14 business columns typed as the raw feed
-    (order_date stays text). rejected: file_name, line_no, line and reason.
+    The columns are typed as the raw feed (order_date stays text). ``reason`` tells why a line is
+    malformed and is null for others. Headers and blank lines are left out.
     """
     lines = lines.select(*LINE_COLUMNS)
     headers = lines.where(F.col("line_no") == 1).select(
@@ -119,9 +119,18 @@ def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.size("_raw") != F.size("_header"), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
     )
-    checked = bound.select(
+    return bound.select(
         "file_name", "line_no", "line", reason.alias("reason"), *[typed[c].alias(c) for c in BUSINESS_COLUMNS]
     )
+
+
+def parse_sales_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse numbered CSV lines into (accepted, rejected).
+
+    accepted: file_name, line_no and the 14 business columns typed as the raw feed
+    (order_date stays text). rejected: file_name, line_no, line and reason.
+    """
+    checked = checked_sales_lines(lines)
     accepted = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *BUSINESS_COLUMNS)
     rejected = checked.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
     return accepted, rejected

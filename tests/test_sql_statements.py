@@ -7,7 +7,7 @@ import os
 import pytest
 from conftest import bag, duck
 
-from orderlake.plans import feed_jobs, history_jobs, refresh_jobs, report_jobs, selection_jobs, storage_jobs
+from orderlake.plans import feed_jobs, history_jobs, load_jobs, refresh_jobs, report_jobs, selection_jobs, storage_jobs
 
 CASES = [
     (feed_jobs.admitted_orders, feed_jobs.ADMITTED_ORDERS_SQL),
@@ -64,6 +64,7 @@ CASES = [
     (storage_jobs.report_export, storage_jobs.REPORT_EXPORT_SQL),
     (storage_jobs.csv_roundtrip, storage_jobs.CSV_ROUNDTRIP_SQL),
     (storage_jobs.explore_warehouse, storage_jobs.EXPLORE_WAREHOUSE_SQL),
+    (load_jobs.load_conformed_warehouse, load_jobs.LOAD_CONFORMED_WAREHOUSE_SQL),
     (refresh_jobs.refresh_warehouse, refresh_jobs.REFRESH_WAREHOUSE_SQL),
     (storage_jobs.dashboard_explore, storage_jobs.DASHBOARD_EXPLORE_SQL),
 ]
