@@ -8,20 +8,22 @@ its lines, weighted by their length.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.stages import stored
 from orderlake.llm.tables import read_table
 
 #: Labelled documents that the model is fitted on, at most: those with the least hashes.
 SAMPLE_DOCS = 4000
 
-#: Chains are cut to this many lines for fitting (not for scoring).
-FIT_LINES = 64
+#: Lines that the model is fitted on, at most. Documents are taken whole, those with the fewest lines first.
+SAMPLE_LINES = 200_000
 
 SYMBOLS = b"#*$%&|<>"
 THRESHOLD = 0.3
@@ -37,9 +39,9 @@ def line_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
     Features are of three kinds: the shape of words (long, short, with symbols, digits or
     capitals), what the line repeats (an earlier line, three words seen before, a word within
-    the line), and its size.
+    the line), and its size. Earlier lines and words are remembered by their hashes.
     """
-    rows, lengths, lines, triples = [], [], set(), set()
+    rows, lengths, lines, triples = array("d"), array("d"), set(), set()
     for line in text.split(b"\n"):
         words = line.split()
         if not words:
@@ -47,133 +49,139 @@ def line_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         n, chars = len(words), sum(map(len, words))
         sure = min(1.0, (n / 20) ** 0.5)
         mean = len(b"".join(words).decode("utf-8", "replace")) / n
-        runs = list(zip(words, words[1:], words[2:]))
+        runs = [hash(run) for run in zip(words, words[1:], words[2:])]
+        same = hash(line)
         old = sum(run in triples for run in runs)
         triples.update(runs)
-        rows.append((
+        rows.extend((
             sure * max(0.0, mean - 5.5),
             sure * max(0.0, 4.5 - mean),
             min(3.0, (len(line) - len(line.translate(None, SYMBOLS))) / n),
             min(3.0, (len(line) - len(line.translate(None, b"0123456789"))) / n),
             sum(w.isupper() for w in words) / n,
-            float(line in lines),
+            float(same in lines),
             (old + len(runs) - len(set(runs))) / max(1, len(runs)),
             sure * (1 - len(set(words)) / n),
             np.log1p(n) / 5,
             1.0,
         ))
-        lines.add(line)
+        lines.add(same)
         lengths.append(chars)
-    return np.array(rows, np.float64).reshape(-1, OWN_FEATURES), np.array(lengths, np.float64)
+    return np.frombuffer(rows).reshape(-1, OWN_FEATURES), np.frombuffer(lengths)
 
 
-def with_neighbours(rows: np.ndarray) -> np.ndarray:
-    """Each line's features, then those of the line before and after (zero at the ends)."""
-    none = np.zeros((min(1, len(rows)), rows.shape[1]))
-    return np.hstack([rows, np.vstack([none, rows[:-1]]), np.vstack([rows[1:], none])])
+def _odds(potentials: np.ndarray, first: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Odds of good to bad for each line, given the lines from its document's first one up to it."""
+    (bad_bad, bad_good), (good_bad, good_good) = np.exp(steps).tolist()
+    found, odds = array("d"), 1.0
+    for potential, begins in zip(potentials.tolist(), first.tolist()):
+        if begins:
+            odds = potential
+        else:
+            odds = potential * (bad_good + odds * good_good) / (bad_bad + odds * good_bad)
+        found.append(odds)
+    return np.frombuffer(found)
 
 
 class LineChain:
-    """Weights of the field: one per feature for "good", and one for each pair of labels."""
+    """Weights of the field, and one value for each pair of labels of successive lines.
+
+    The weights speak for "good": those of a line's own features, then those of the features of
+    the line before and the line after. Documents are given as one table of lines, with ``first``
+    marking where each begins, so memory grows with the number of lines alone.
+    """
 
     def __init__(self, weights: np.ndarray, steps: np.ndarray):
         self.weights, self.steps = weights, steps
 
-    def marginals(self, chains: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-        """P(good) of every line of every chain, and the expected number of each pair of labels."""
-        order = np.argsort([-len(c) for c in chains], kind="stable")
-        sizes = np.array([len(chains[i]) for i in order], np.int64)
-        longest = int(sizes.max(initial=0))
-        emit = np.zeros((longest, len(chains), 2))
-        for row, i in enumerate(order):
-            emit[:sizes[row], row, 1] = chains[i] @ self.weights
-        alive = [int((sizes > t).sum()) for t in range(longest)]
-        step = np.exp(self.steps)
-        potential = np.exp(emit - emit.max(2, keepdims=True))
-        forward, backward = np.zeros_like(emit), np.ones_like(emit)
-        for t in range(longest):
-            k = alive[t]
-            now = potential[t, :k] * (forward[t - 1, :k] @ step if t else 1.0)
-            forward[t, :k] = now / now.sum(1, keepdims=True)
-        pairs = np.zeros((2, 2))
-        for t in range(longest - 2, -1, -1):
-            k = alive[t + 1]
-            after = potential[t + 1, :k] * backward[t + 1, :k]
-            both = forward[t, :k, :, None] * step * after[:, None, :]
-            pairs += (both / both.sum((1, 2), keepdims=True)).sum(0)
-            before = after @ step.T
-            backward[t, :k] = before / before.sum(1, keepdims=True)
-        joint = forward * backward
-        good = joint[..., 1] / np.maximum(joint.sum(2), 1e-300)
-        out: list = [None] * len(chains)
-        for row, i in enumerate(order):
-            out[i] = good[:sizes[row], row]
-        return out, pairs
-
-
-def fit_chain(chains: list[np.ndarray], labels: np.ndarray, rounds: int = 150) -> LineChain:
-    """Fit the field to chains whose lines all have their document's label (0 or 1)."""
-    size = 3 * OWN_FEATURES
-    model = LineChain(np.zeros(size), np.zeros((2, 2)))
-    if not chains:
+    def marginals(self, rows: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """P(good) of every line, and the expected number of each pair of labels."""
+        own, before, after = self.weights.reshape(3, -1)
+        inner = ~first[1:]
+        speaks = rows @ own
+        speaks[1:] += inner * (rows[:-1] @ before)
+        speaks[:-1] += inner * (rows[1:] @ after)
+        potentials = np.exp(np.clip(speaks, -200, 200))
+        last = np.append(first[1:], True)[:len(first)]
+        forward = _odds(potentials, first, self.steps)
+        backward = _odds(potentials[::-1], last[::-1], self.steps.T)[::-1]
+        odds = forward * (backward / potentials)
+        left, right = forward[:-1][inner], backward[1:][inner]
+        both = np.exp(self.steps)[:, :, None] * np.array([[np.ones_like(left), right], [left, left * right]])
+        return odds / (1 + odds), (both / both.sum((0, 1))).sum(2)
+
+
+def fit_chain(rows: np.ndarray, first: np.ndarray, good: np.ndarray, rounds: int = 150) -> LineChain:
+    """Fit the field to lines, ``good`` (0 or 1) being the label of each one's document."""
+    model = LineChain(np.zeros(3 * OWN_FEATURES), np.zeros((2, 2)))
+    if not len(rows):
         return model
-    n_lines = sum(map(len, chains))
-    seen = np.zeros((2, 2))
-    for chain, label in zip(chains, labels):
-        seen[label, label] += len(chain) - 1
-    rows = np.vstack(chains)
-    truth = np.repeat(labels, [len(c) for c in chains]).astype(np.float64)
-    first, second = np.zeros(size + 4), np.zeros(size + 4)
+    inner = ~first[1:]
+    seen = np.diag(np.bincount(good[1:][inner], minlength=2)).astype(np.float64)
+    mean, square = np.zeros(3 * OWN_FEATURES + 4), np.zeros(3 * OWN_FEATURES + 4)
     for t in range(1, rounds + 1):
-        good, pairs = model.marginals(chains)
-        slope = np.append(rows.T @ (truth - np.concatenate(good)), (seen - pairs).ravel()) / n_lines
+        found, pairs = model.marginals(rows, first)
+        missed = good - found
+        slope = np.concatenate([missed @ rows, (inner * missed[1:]) @ rows[:-1], (inner * missed[:-1]) @ rows[1:],
+                                (seen - pairs).ravel()]) / len(rows)
         slope -= PENALTY * np.append(model.weights, model.steps.ravel())
-        first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope * slope
-        move = 0.15 * (first / (1 - 0.9 ** t)) / (np.sqrt(second / (1 - 0.99 ** t)) + 1e-8)
-        model = LineChain(model.weights + move[:size], model.steps + move[size:].reshape(2, 2))
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope * slope
+        move = 0.15 * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
+        model = LineChain(model.weights + move[:-4], model.steps + move[-4:].reshape(2, 2))
     return model
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = SAMPLE_DOCS) -> LineChain:
+def _first_of(n_lines: int) -> np.ndarray:
+    return np.arange(n_lines) == 0
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = SAMPLE_DOCS, max_lines: int = SAMPLE_LINES) -> LineChain:
     """Fit the field to documents (doc_id, text) with labels (doc_id, quality).
 
     ``max_docs`` labels are used at most, those with the least hashes of their doc_id, so that
-    only they need to be sent to the documents.
+    only they need to be sent to the documents. If these have more than ``max_lines`` lines together,
+    the longest are left out. If a doc_id repeats, its least label and its least text count.
     """
-    chosen = labels.where("quality IN (0, 1)").orderBy(F.xxhash64("doc_id"), "quality").limit(max_docs)
-    sample = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    place = F.xxhash64("doc_id")
+    chosen = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    chosen = chosen.orderBy(place, "doc_id").limit(max_docs)
+    sample = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    sample = stored(sample.withColumn("n_lines", F.regexp_count("text", F.lit("\n")) + 1), "labelled-texts")
+    so_far = F.sum("n_lines").over(Window.orderBy("n_lines", place, "doc_id"))
+    fitting = sample.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_lines).select("doc_id")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [line_features(t.as_py().encode())[0].ravel() for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], ["rows", "quality"])
+            rows = [line_features(t.as_py().encode())[0].tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary()), batch.column(2)], ["place", "rows", "quality"])
+
+    texts = sample.join(F.broadcast(fitting), "doc_id").select(place.alias("place"), "text", "quality")
+    found = texts.mapInArrow(compute, "place long, rows binary, quality int").orderBy("place", "rows").collect()
+    chains = [np.frombuffer(f.rows).reshape(-1, OWN_FEATURES) for f in found]
+    sizes = [len(c) for c in chains]
+    first = np.concatenate([np.zeros(0, bool), *map(_first_of, sizes)])
+    return fit_chain(np.vstack([np.zeros((0, OWN_FEATURES)), *chains]), first, np.repeat(np.array([f.quality for f in found], np.int64), sizes))
+
 
-    chains, labels = [], []
-    for found in sample.select("text", F.col("quality").cast("int")).mapInArrow(compute, "rows array<double>, quality int").toLocalIterator():
-        chain = with_neighbours(np.array(found.rows).reshape(-1, OWN_FEATURES))
-        for at in range(0, len(chain), FIT_LINES):
-            chains.append(chain[at:at + FIT_LINES])
-            labels.append(found.quality)
-    return fit_chain(chains, np.array(labels, np.int64))
+def text_quality(text: str | None, model: LineChain) -> float:
+    """Mean probability of a text's lines to be good, weighted by their length; 0 without words."""
+    rows, lengths = line_features((text or "").encode())
+    return float(np.average(model.marginals(rows, _first_of(len(rows)))[0], weights=lengths)) if len(rows) else 0.0
 
 
 def score_quality(docs: DataFrame, model: LineChain) -> DataFrame:
     """Add ``score`` (replacing one of that name) to documents with a ``text``: 0 bad, 1 good.
 
-    A null text, or one without words, has nothing good in it and scores 0.
+    A null text, or one without words, has nothing good in it and scores 0. Repeated rows all get
+    the same score.
     """
     docs = docs.withColumn("score", F.lit(0.0))
     text_at, score_at = docs.columns.index("text"), docs.columns.index("score")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = []
-            for at in range(0, len(batch), 200):
-                found = [line_features((t.as_py() or "").encode()) for t in batch.column(text_at)[at:at + 200]]
-                good, _ = model.marginals([with_neighbours(rows) for rows, _ in found])
-                scores += [float(np.average(p, weights=n)) if len(n) else 0.0 for p, (_, n) in zip(good, found)]
             columns = list(batch.columns)
-            columns[score_at] = pa.array(scores, pa.float64())
+            columns[score_at] = pa.array([text_quality(t.as_py(), model) for t in batch.column(text_at)], pa.float64())
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
     return docs.mapInArrow(compute, docs.schema)

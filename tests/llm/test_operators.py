@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlake.llm import components, mixing, near_duplicates, outliers, page_text, phrase_search
@@ -227,15 +229,46 @@ def test_line_chain_learns_and_scores(spark):
 
 def test_line_chain_marginals_match_enumeration():
     rng = np.random.default_rng(5)
-    model = line_quality.LineChain(rng.normal(size=3), rng.normal(size=(2, 2)))
-    chain = rng.normal(size=(4, 3))
-    weight = {}
-    for labels in np.ndindex(2, 2, 2, 2):
-        score = sum(chain[t] @ model.weights * labels[t] for t in range(4))
-        weight[labels] = math.exp(score + sum(model.steps[labels[t], labels[t + 1]] for t in range(3)))
-    total = sum(weight.values())
-    want = [sum(w for x, w in weight.items() if x[t]) / total for t in range(4)]
-    assert model.marginals([chain])[0][0] == pytest.approx(want)
+    own, before, after = rng.normal(size=(3, 2))
+    model = line_quality.LineChain(np.concatenate([own, before, after]), rng.normal(size=(2, 2)))
+    documents = [rng.normal(size=(n, 2)) for n in (4, 1, 3)]
+    want, want_pairs = [], np.zeros((2, 2))
+    for chain in documents:
+        n, weight = len(chain), {}
+        speaks = [chain[t] @ own + (chain[t - 1] @ before if t else 0) + (chain[t + 1] @ after if t < n - 1 else 0) for t in range(n)]
+        for labels in np.ndindex(*[2] * n):
+            weight[labels] = math.exp(np.dot(speaks, labels) + sum(model.steps[labels[t], labels[t + 1]] for t in range(n - 1)))
+        total = sum(weight.values())
+        want += [sum(w for x, w in weight.items() if x[t]) / total for t in range(n)]
+        for labels, w in weight.items():
+            for pair in zip(labels, labels[1:]):
+                want_pairs[pair] += w / total
+    first = np.array([True, False, False, False, True, True, False, False])
+    good, pairs = model.marginals(np.vstack(documents), first)
+    assert good == pytest.approx(want) and pairs == pytest.approx(want_pairs)
+
+
+def test_line_chain_is_fitted_on_whole_documents_within_its_bound_of_lines(spark, monkeypatch):
+    texts = [(i, "\n".join(" ".join(made_up_words(i * 90 + k, 5)) for k in range(70)), i % 2) for i in range(6)]
+    repeated = [(0, texts[0][1], 1), (0, "~ least label and text count ~", 0)]
+    rows = spark.createDataFrame(texts + repeated, "doc_id long, text string, quality int")
+    fitted = []
+    monkeypatch.setattr(line_quality, "fit_chain", lambda *given: fitted.append(given))
+    for order in (rows, rows.orderBy(F.desc("text"), F.desc("quality"))):
+        for most in (1000, 150):
+            line_quality.train_quality(order.select("doc_id", "text"), order.select("doc_id", "quality"), max_lines=most)
+    assert [(len(r), f.sum()) for r, f, _ in fitted[:2]] == [(420, 6), (140, 2)]
+    assert all(np.array_equal(a, b) for one, other in zip(fitted[:2], fitted[2:]) for a, b in zip(one, other))
+
+
+def test_line_quality_of_odd_and_very_long_texts():
+    model = line_quality.LineChain(np.full(3 * line_quality.OWN_FEATURES, 0.1), np.eye(2))
+    assert line_quality.text_quality(None, model) == line_quality.text_quality(" \n\n ", model) == 0
+    assert 0 < line_quality.text_quality("x" * 1_000_000, model) <= 1
+    tracemalloc.start()
+    assert 0 < line_quality.text_quality("a short line\n" * 200_000, model) <= 1
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
 
 
 def test_page_text_layout():
