@@ -6,11 +6,13 @@ calendar, not by the number of orders.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_spine
-from orderlake.schema import TOTAL
+from orderlake.functions.money import total_or_zero
+from orderlake.schema import TEXT_COLUMNS, TOTAL
 
 DEFAULT_THRESHOLD = 2.0
 
@@ -56,3 +58,30 @@ def gap_filled_months(monthly: DataFrame, keys: list[str], month_col: str,
 
 
 MONTH_MEASURES = {"net_revenue": TOTAL.simpleString(), "profit": TOTAL.simpleString(), "orders": "bigint"}
+
+
+def explain_outlier_months(sales: DataFrame) -> DataFrame:
+    """What lifted or lowered revenue in each month whose net revenue is an outlier.
+
+    For every value of the five text columns and every day of the month: its ``revenue`` in that
+    month, its ``usual_revenue`` (the mean over all months with sales) and the ``excess`` of the
+    first over the second. The excesses of one column add up to the month's own.
+
+    Orders are summed up per month and value first; what follows depends only on the number of
+    months and distinct values.
+    """
+    day = F.struct(F.lit("day_of_month").alias("attribute"), F.date_format("order_date", "dd").alias("value"))
+    values = F.array(day, *[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in TEXT_COLUMNS])
+    parts = sales.select(F.trunc("order_date", "month").alias("month_start"), "net_revenue", F.explode(values).alias("v")).groupBy(
+        "month_start", "v.attribute", "v.value").agg(total_or_zero("net_revenue").alias("revenue")).persist(StorageLevel.MEMORY_AND_DISK)
+    monthly = parts.where("attribute = 'day_of_month'").groupBy("month_start").agg(total_or_zero("revenue").alias("revenue"))
+    # By the definition of a z-score at most a quarter of all months are outliers.
+    found = [r.month_start for r in zscore_outliers(monthly, "revenue").collect()]
+    in_month = [F.struct(F.lit(m.year).alias("year"), F.lit(m.month).alias("month"),
+                         total_or_zero(F.when(F.col("month_start") == F.lit(m), F.col("revenue"))).alias("revenue")) for m in found]
+    months = F.array(*in_month).cast(f"array<struct<year:int,month:int,revenue:{TOTAL.simpleString()}>>")
+    usual = F.sum("revenue").cast("double") / F.lit(monthly.count())
+    rows = parts.groupBy("attribute", "value").agg(usual.alias("usual_revenue"), months.alias("months"))
+    return rows.select(F.explode("months").alias("m"), "attribute", "value", "usual_revenue").select(
+        "m.year", "m.month", "attribute", "value", "m.revenue", "usual_revenue",
+        (F.col("m.revenue").cast("double") - F.col("usual_revenue")).alias("excess"))

@@ -1,4 +1,4 @@
-"""Warehouse loads that do more than admit the raw feed: merged spellings, and uploaded CSV files."""
+"""Warehouse loads that do more than admit the raw feed: merged spellings, repaired rows, and uploaded CSV files."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import admission, star
 from orderlake.operators.joins import checked_broadcast
 from orderlake.operators.naming import conform_names
+from orderlake.operators.repairs import repair_feed
 from orderlake.plans.feed_jobs import ADMITTED_ORDERS_CTE
 from orderlake.plans.storage_jobs import export_reports
 from orderlake.schema import BUSINESS_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS
@@ -44,6 +45,28 @@ def load_conformed(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame
     return audit
 
 
+def load_repaired(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Load the feed into the warehouse at ``root`` after repairing its rows; the admitted orders.
+
+    ``repaired`` tells that none of the rows that an order was taken from was valid as it landed.
+    Rows that stay rejected go to the quarantine.
+    """
+    # The repaired rows are written once, and everything else comes from this copy.
+    copy = os.path.join(root, "repaired", store.new_version())
+    feed = admission.conform_feed(feed)
+    repair_feed(feed.withColumn("was_valid", admission.invalid_reason().isNull())).write.parquet(copy)
+    rows = spark.read.parquet(copy)
+
+    states = admission.version_extremes(admission.valid_versions(rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    wh = star.build_warehouse(admission.admitted_from_states(states))
+    store.write_warehouse(spark, wh, root, admission.quarantine_rows(rows, states))
+    wh.release()
+    states.unpersist()
+    newest = admission.with_validity(rows).where("reason IS NULL").groupBy("order_id").agg(
+        F.max(F.struct("ingested_at", "was_valid")).alias("newest"))
+    return stored_orders(spark, root).join(newest, "order_id").select(*BUSINESS_COLUMNS, (~F.col("newest.was_valid")).alias("repaired"))
+
+
 def load_uploads(spark: SparkSession, path: str, root: str, reports: str) -> DataFrame:
     """Load the CSV order files under ``path`` into the warehouse at ``root`` and export its reports.
 
@@ -86,3 +109,8 @@ def load_conformed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "conformed")
     load_conformed(spark, read_order_feed(spark, data_dir), root)
     return stored_orders(spark, root)
+
+
+def load_repaired_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw feed with its rows repaired into a new warehouse; its orders, and which were repaired."""
+    return load_repaired(spark, read_order_feed(spark, data_dir), run_folder(spark, "repaired"))

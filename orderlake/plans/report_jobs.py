@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import dashboard, quality, reports, star
+from orderlake.operators import dashboard, outliers, quality, reports, star
 from orderlake.operators.admission import admitted_orders as admit
-from orderlake.plans.feed_jobs import ADMITTED_ORDERS_CTE
+from orderlake.plans.feed_jobs import ADMITTED_ORDERS_CTE, ADMITTED_ORDERS_SQL
+from orderlake.schema import TEXT_COLUMNS
 from orderlake.sources.tables import read_order_feed
 
 
@@ -118,6 +119,25 @@ z AS (
 SELECT * FROM z WHERE abs(z_score) >= 2.0
 """)
 
+EXPLAIN_OUTLIER_MONTHS_SQL = f"""
+WITH orders AS ({ADMITTED_ORDERS_SQL}),
+parts AS (
+  SELECT year, month, v.attribute, v.value, sum(net_revenue) AS revenue
+  FROM (SELECT year(order_date) AS year, month(order_date) AS month, net_revenue, unnest([
+          {{'attribute': 'day_of_month', 'value': strftime(order_date, '%d')}},
+          {", ".join(f"{{'attribute': '{c}', 'value': {c}}}" for c in TEXT_COLUMNS)}]) AS v FROM orders)
+  GROUP BY ALL
+),
+usual AS (
+  SELECT attribute, value, sum(revenue) / (SELECT count(DISTINCT date_trunc('month', order_date)) FROM orders) AS usual_revenue
+  FROM parts GROUP BY ALL
+)
+SELECT o.year, o.month, u.attribute, u.value, coalesce(p.revenue, 0) AS revenue, u.usual_revenue,
+       coalesce(p.revenue, 0) - u.usual_revenue AS excess
+FROM ({MONTHLY_OUTLIERS_SQL}) o CROSS JOIN usual u
+LEFT JOIN parts p ON p.year = o.year AND p.month = o.month AND p.attribute = u.attribute AND p.value = u.value
+"""
+
 REPORT_CHART_SERIES_SQL = _with(MONTHLY_CTE + f""",
 r AS (SELECT region, sum(net_revenue) AS revenue, sum(profit) AS profit FROM admitted GROUP BY 1),
 c AS (SELECT category, sum(net_revenue) AS revenue FROM admitted GROUP BY 1),
@@ -314,6 +334,11 @@ def monthly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_outliers(reports.monthly_performance(_sales(spark, data_dir)))
 
 
+def explain_outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each outlier month by region, channel, segment, category, product and day, against its usual amount."""
+    return outliers.explain_outlier_months(_sales(spark, data_dir))
+
+
 def report_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data behind the report's four charts, as labelled points."""
     sales = reports.report_cube(_sales(spark, data_dir)).persist()

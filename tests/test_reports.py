@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from conftest import feed_row, make_feed
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import margin_pct
@@ -109,3 +110,14 @@ def test_reports_from_the_cube_equal_reports_from_orders(six_feed):
                    reports.region_performance, reports.category_performance, reports.seasonality_profile,
                    reports.daily_revenue):
         assert sorted(report(cube).collect()) == sorted(report(s).collect()), report.__name__
+
+
+def test_outlier_months_are_explained_by_values_with_and_without_sales(spark):
+    rows = [feed_row(i, f"2024-{i:02}-05", product="Desk", net="10.00") for i in range(1, 10)]
+    rows += [feed_row(10, "2024-10-07", product="Lamp", net="910.00")]
+    sales = admission.admitted_orders(make_feed(spark, rows))
+    got = {(r.year, r.month, r.attribute, r.value): (float(r.revenue), r.usual_revenue, r.excess) for r in outliers.explain_outlier_months(sales).collect()}
+    assert {k[:2] for k in got} == {(2024, 10)} and len(got) == 8
+    assert got[2024, 10, "product_name", "Lamp"] == (910, 91, 819) and got[2024, 10, "product_name", "Desk"] == (0, 9, -9)
+    assert got[2024, 10, "day_of_month", "05"] == (0, 9, -9) and got[2024, 10, "region", "West"] == (910, 100, 810)
+    assert outliers.explain_outlier_months(sales.limit(0)).count() == outliers.explain_outlier_months(sales.where("order_id < 10")).count() == 0

@@ -29,6 +29,7 @@ CASES = [
     (report_jobs.seasonality_profile, report_jobs.SEASONALITY_PROFILE_SQL),
     (report_jobs.daily_revenue, report_jobs.DAILY_REVENUE_SQL),
     (report_jobs.monthly_outliers, report_jobs.MONTHLY_OUTLIERS_SQL),
+    (report_jobs.explain_outlier_months, report_jobs.EXPLAIN_OUTLIER_MONTHS_SQL),
     (report_jobs.report_chart_series, report_jobs.REPORT_CHART_SERIES_SQL),
     (report_jobs.dim_region, report_jobs.DIM_REGION_SQL),
     (report_jobs.dim_channel, report_jobs.DIM_CHANNEL_SQL),
