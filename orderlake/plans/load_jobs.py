@@ -14,7 +14,7 @@ from orderlake.operators.naming import conform_names
 from orderlake.operators.repairs import repair_feed
 from orderlake.plans.feed_jobs import ADMITTED_ORDERS_CTE
 from orderlake.plans.storage_jobs import export_reports
-from orderlake.schema import BUSINESS_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS
+from orderlake.schema import BUSINESS_COLUMNS, MEASURE_COLUMNS, MEASURE_TYPES, TEXT_COLUMNS
 from orderlake.session import run_folder
 from orderlake.sources import csv_lines
 from orderlake.sources import warehouse_store as store
@@ -31,6 +31,57 @@ FROM admitted {" ".join(f"JOIN {c}_names USING ({c})" for c in TEXT_COLUMNS)}
 """
 
 
+_GROSS = "gross_revenue = units_sold * unit_price"
+_NET = "net_revenue = round(gross_revenue * (1 - discount_pct), 2)"
+_PROFIT = "profit = net_revenue - cost"
+_DISCOUNT = "discount_pct BETWEEN 0 AND 1"
+
+#: The value of each measure that fits the six others, as SQL: (conditions, value).
+_MISSING_MEASURE = {
+    "units_sold": (f"{_NET} AND {_PROFIT} AND {_DISCOUNT} AND unit_price <> 0 AND gross_revenue % unit_price = 0", "gross_revenue / unit_price"),
+    "unit_price": (f"{_NET} AND {_PROFIT} AND {_DISCOUNT} AND units_sold <> 0 AND (100 * gross_revenue) % units_sold = 0",
+                   "gross_revenue / units_sold"),
+    "discount_pct": (f"{_GROSS} AND {_PROFIT} AND len(discounts) = 1", "discounts[1] / 10000"),
+    "gross_revenue": (f"{_PROFIT} AND {_DISCOUNT} AND net_revenue = round(units_sold * unit_price * (1 - discount_pct), 2)", "units_sold * unit_price"),
+    "net_revenue": (f"{_GROSS} AND {_DISCOUNT} AND profit + cost = round(gross_revenue * (1 - discount_pct), 2)", "profit + cost"),
+    "cost": (f"{_GROSS} AND {_NET} AND {_DISCOUNT}", "net_revenue - profit"),
+    "profit": (f"{_GROSS} AND {_NET} AND {_DISCOUNT}", "net_revenue - cost"),
+}
+
+LOAD_REPAIRED_WAREHOUSE_SQL = rf"""
+WITH known AS (
+  SELECT order_id AS known_id, {", ".join(f"CASE WHEN min({c}) = max({c}) THEN min({c}) END AS known_{c}" for c in TEXT_COLUMNS)}
+  FROM order_feed GROUP BY 1
+),
+split AS (
+  SELECT *, regexp_replace(regexp_replace(order_date, '^\s+|\s+$', '', 'g'), '[T ].*', '', 's') AS day,
+         CASE WHEN regexp_full_match(day, '\d{{4}}-\d{{1,2}}-\d{{1,2}}') THEN string_split(day, '-')
+              WHEN regexp_full_match(day, '\d{{4}}/\d{{1,2}}/\d{{1,2}}') THEN string_split(day, '/')
+              WHEN regexp_full_match(day, '\d{{1,2}}\.\d{{1,2}}\.\d{{4}}') THEN list_reverse(string_split(day, '.'))
+              WHEN regexp_full_match(day, '\d{{8}}') THEN [day[1:4], day[5:6], day[7:8]] END AS ymd,
+         ymd[1] || '-' || lpad(ymd[2], 2, '0') || '-' || lpad(ymd[3], 2, '0') AS iso,
+         {" + ".join(f"CAST({c} IS NULL AS INT)" for c in MEASURE_COLUMNS)} AS n_null,
+         CASE WHEN discount_pct IS NULL AND n_null = 1
+              THEN [k FOR k IN range(10001) IF net_revenue = round(gross_revenue * CAST((10000 - k) AS DECIMAL(9, 0)) * 0.0001, 2)] END AS discounts,
+         n_null = 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in TEXT_COLUMNS)}
+           AND regexp_full_match(order_date, '\d{{4}}-\d{{2}}-\d{{2}}') AND try_cast(order_date AS DATE) IS NOT NULL AS was_valid
+  FROM order_feed
+),
+repaired_feed AS (
+  SELECT order_id, CASE WHEN try_cast(iso AS DATE) IS NOT NULL THEN iso ELSE order_date END AS order_date,
+         {", ".join(f"coalesce({c}, known_{c}) AS {c}" for c in TEXT_COLUMNS)},
+         {", ".join(f"CASE WHEN {c} IS NULL AND n_null = 1 AND {rule} THEN CAST({value} AS {MEASURE_TYPES[c].simpleString()}) ELSE {c} END AS {c}"
+                    for c, (rule, value) in _MISSING_MEASURE.items())},
+         ingested_at, coalesce(was_valid, false) AS was_valid
+  FROM split LEFT JOIN known ON order_id = known_id
+),
+{ADMITTED_ORDERS_CTE.replace("FROM order_feed", "FROM repaired_feed")}
+SELECT a.* EXCLUDE (ingested_at), NOT bool_or(v.was_valid) AS repaired
+FROM admitted_ts a JOIN valid v ON v.order_id = a.order_id AND v.ingested_at = a.ingested_at
+GROUP BY ALL
+"""
+
+
 def load_conformed(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Load the feed into the warehouse at ``root`` with one spelling for each name; the load audit.
 

@@ -66,6 +66,7 @@ CASES = [
     (storage_jobs.csv_roundtrip, storage_jobs.CSV_ROUNDTRIP_SQL),
     (storage_jobs.explore_warehouse, storage_jobs.EXPLORE_WAREHOUSE_SQL),
     (load_jobs.load_conformed_warehouse, load_jobs.LOAD_CONFORMED_WAREHOUSE_SQL),
+    (load_jobs.load_repaired_warehouse, load_jobs.LOAD_REPAIRED_WAREHOUSE_SQL),
     (refresh_jobs.refresh_warehouse, refresh_jobs.REFRESH_WAREHOUSE_SQL),
     (storage_jobs.dashboard_explore, storage_jobs.DASHBOARD_EXPLORE_SQL),
 ]
