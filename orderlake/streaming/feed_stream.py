@@ -1,22 +1,23 @@
-"""Structured Streaming over landing feed files: admission state and live views.
-
-The admission rule (newest valid version per order wins, disagreeing newest versions drop
-the order) is kept as keyed state by ``applyInPandasWithState``: per order id, the latest
-``ingested_at`` seen and the least and greatest version landed at that instant. Each batch
-emits *signed changes*: ``-1`` with the previously admitted version and ``+1`` with the newly
-admitted one, whenever an order's admitted version changes. Rows may arrive in any order or
-batch size; a late or restated row simply moves the state.
-
-Every live view is a streaming aggregation of ``sign × measure`` grouped by its keys (day,
-month, selection, or nothing), so retractions take effect however old the month is. View
-results are small (one row per day, month or selection) and are written in complete mode
-by a ``foreachBatch`` sink, one folder per batch id; a retried batch overwrites its own
-folder, so the sink is idempotent, and the checkpoint holds source offsets and state.
+"""Structured Streaming over landing feed files: live views and a stream of admission changes.
+
+A live view is the batch report over the orders admitted so far. The admission rule (newest valid
+version per order wins, disagreeing newest versions drop the order) is a streaming aggregation per
+order id, whose state in the state store is the newest version's columns that the view needs. Rows may
+arrive in any order or batch size; a late or restated row simply moves the state. Each batch hands
+the admitted orders over to the view where they are, so only the view's own sums are shuffled.
+View results are small (one row per day, month or selection) and are written by a ``foreachBatch``
+sink, one folder per batch id; a retried batch overwrites its own folder, so the sink is idempotent,
+and the checkpoint holds source offsets and state.
+
+For consumers that want changes, ``start_admission`` stores *signed changes* per batch: ``-1`` with the
+previously admitted version and ``+1`` with the newly admitted one, whenever an order's admitted
+version changes. They need the previous version, which ``applyInPandasWithState`` keeps per order.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from orderlake.functions.money import average_per, margin_pct, ratio_or_zero, round_money
-from orderlake.functions.dates import month_abbrev
-from orderlake.operators.admission import valid_versions, with_validity
+from orderlake.functions.money import ratio_or_zero, total
+from orderlake.operators import reports
+from orderlake.operators.admission import admitted_columns, valid_versions, with_validity
 from orderlake.operators.joins import checked_broadcast
 from orderlake.operators.selections import KEY_COLUMNS, selection_keys
 from orderlake.schema import MEASURE_TYPES, ORDER_FEED, TEXT_COLUMNS, TOTAL, VERSION_COLUMNS
@@ -115,59 +116,11 @@ def rejected_rows(feed_stream: DataFrame) -> DataFrame:
     return with_validity(feed_stream).where(F.col("reason").isNotNull()).drop("order_day")
 
 
-def _signed(c: str):
-    return F.col("sign") * F.col(c)
+def selection_sums(selections: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from admitted orders to each selection's revenue, profit and orders.
 
-
-def _signed_sums(grouped) -> DataFrame:
-    return grouped.agg(
-        F.sum(_signed("net_revenue")).cast(TOTAL).alias("_rev"),
-        F.sum(_signed("profit")).cast(TOTAL).alias("_prof"),
-        F.sum("sign").cast("bigint").alias("_orders"),
-    )
-
-
-def daily_view(changes: DataFrame) -> DataFrame:
-    """Net revenue, profit and orders per order date with admitted orders."""
-    sums = _signed_sums(changes.groupBy("order_date"))
-    return sums.where(F.col("_orders") > 0).select(
-        "order_date", F.col("_rev").alias("net_revenue"), F.col("_prof").alias("profit"),
-        F.col("_orders").alias("orders"),
-    )
-
-
-def monthly_view(changes: DataFrame) -> DataFrame:
-    """The monthly report over the admitted orders; a month left without orders drops out."""
-    sums = _signed_sums(changes.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")))
-    return sums.where(F.col("_orders") > 0).select(
-        "year",
-        "month",
-        month_abbrev(F.col("month")).alias("month_name"),
-        round_money(F.col("_rev")).alias("net_revenue"),
-        round_money(F.col("_prof")).alias("profit"),
-        margin_pct(F.col("_prof"), F.col("_rev")).alias("margin_pct"),
-        F.col("_orders").alias("orders"),
-    )
-
-
-def kpi_view(changes: DataFrame) -> DataFrame:
-    """The headline KPIs over the admitted orders, with the report's rounding and null rules."""
-    sums = _signed_sums(changes.groupBy())
-    some = F.col("_orders") > 0
-    return sums.select(
-        F.coalesce(F.col("_orders"), F.lit(0)).alias("total_orders"),
-        F.when(some, round_money(F.col("_rev"))).alias("total_revenue"),
-        F.when(some, round_money(F.col("_prof"))).alias("total_profit"),
-        F.when(some, average_per(F.col("_rev"), F.col("_orders"))).alias("avg_order_value"),
-        F.when(some, margin_pct(F.col("_prof"), F.col("_rev"))).alias("profit_margin_pct"),
-    )
-
-
-def selection_view(changes: DataFrame, selections: DataFrame) -> DataFrame:
-    """Signed sums per selection: each change is matched to the selections admitting it.
-
-    A change row expands into its 16 wildcard masks and meets the selections' exact keys in
-    a null-safe equi-join with the static, size-bounded selection table.
+    The orders are first summed up by day and key combination. Each sum expands into its 16 wildcard
+    masks, which meet the selections' exact keys in a null-safe equi-join with a size-checked table.
     """
     keys = checked_broadcast(selection_keys(selections).select(
         "selection_id", F.col("start_date").alias("_start"), F.col("end_date").alias("_end"),
@@ -177,16 +130,22 @@ def selection_view(changes: DataFrame, selections: DataFrame) -> DataFrame:
                    for i, k in enumerate(KEY_COLUMNS)])
         for mask in range(1 << len(KEY_COLUMNS))
     ]
-    masked = changes.select("sign", "order_date", "net_revenue", "profit",
-                            F.explode(F.array(*variants)).alias("_v")).select("*", "_v.*").drop("_v")
     cond = [F.col(f"_m_{k}").eqNullSafe(F.col(f"_k_{k}")) for k in KEY_COLUMNS]
     cond.append(F.col("order_date").between(F.col("_start"), F.col("_end")))
-    matched = masked.join(keys, cond, "inner")
-    return _signed_sums(matched.groupBy("selection_id"))
+
+    def sums(sales: DataFrame) -> DataFrame:
+        cells = sales.groupBy(*KEY_COLUMNS, "order_date").agg(
+            total("net_revenue").alias("_rev"), total("profit").alias("_prof"), F.count(F.lit(1)).alias("_orders"))
+        masked = cells.select("order_date", "_rev", "_prof", "_orders", F.explode(F.array(*variants)).alias("_v"))
+        matched = masked.select("*", "_v.*").drop("_v").join(keys, cond, "inner")
+        return matched.groupBy("selection_id").agg(
+            total("_rev").alias("_rev"), total("_prof").alias("_prof"), F.sum("_orders").alias("_orders"))
+
+    return sums
 
 
 def finish_selection_kpis(sums: DataFrame, selections: DataFrame) -> DataFrame:
-    """Selection KPIs from per-selection signed sums; unmatched selections get zeros."""
+    """Selection KPIs from per-selection sums; unmatched selections get zeros."""
     out = selections.select("selection_id").join(sums, "selection_id", "left").select(
         "selection_id",
         F.coalesce("_rev", F.lit(0).cast(TOTAL)).alias("total_revenue"),
@@ -202,9 +161,9 @@ def finish_selection_kpis(sums: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 VIEWS = {
-    "daily": daily_view,
-    "monthly": monthly_view,
-    "kpis": kpi_view,
+    "daily": reports.daily_revenue,
+    "monthly": reports.monthly_performance,
+    "kpis": reports.kpi_summary,
 }
 
 
@@ -214,12 +173,11 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _snapshot_sink(out: str, finish=None):
-    """Store each batch's result, then its number: an empty result counts as well."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(_snapshot_path(out, batch_id))
-        done = batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
+def _snapshot_sink(out: str, view: Callable[[DataFrame], DataFrame]):
+    """Store the view of each batch's orders, then the batch's number: an empty result counts as well."""
+    def write(orders: DataFrame, batch_id: int) -> None:
+        view(orders).write.mode("overwrite").parquet(_snapshot_path(out, batch_id))
+        done = orders.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
         done.coalesce(1).write.mode("append").parquet(os.path.join(out, "batches"))
     return write
 
@@ -237,22 +195,21 @@ def start_view(spark: SparkSession, landing: str, view: str, out: str, checkpoin
     Until the first batch, the stored result is that of a feed without orders.
     """
     _use_rocksdb_state(spark)
-    changes = admitted_changes(read_landing(spark, landing, files_per_batch))
-    finish = None
+    columns = ["order_date", "net_revenue", "profit"]
     if view == "selections":
-        sel = selections.persist()
-
-        def make(changes: DataFrame) -> DataFrame:
-            return selection_view(changes, sel)
+        columns += KEY_COLUMNS
+        selections = selections.persist()
+        sums = selection_sums(selections)
 
-        def finish(batch: DataFrame) -> DataFrame:
-            return finish_selection_kpis(batch, sel)
+        def make(orders: DataFrame) -> DataFrame:
+            return finish_selection_kpis(sums(orders), selections)
     else:
         make = VIEWS[view]
-    store = _snapshot_sink(out, finish)
-    store(make(spark.createDataFrame([], changes.schema)), -1)
+    store = _snapshot_sink(out, make)
+    store(admitted_columns(spark.createDataFrame([], ORDER_FEED), columns), -1)
     return (
-        make(changes).writeStream.outputMode("complete")
+        admitted_columns(read_landing(spark, landing, files_per_batch), columns)
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(store)
         .start()

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import T0, feed_row, make_feed
+import pytest
+from conftest import T0, d, feed_row, make_feed, selection
 
 from orderlake.operators import admission, reports, star
+from orderlake.operators.selections import SelectionResults
 from orderlake.schema import BUSINESS_COLUMNS
 from orderlake.sources import warehouse_store
 from orderlake.streaming import feed_stream, warehouse_stream
@@ -65,6 +67,22 @@ def test_kpis_and_monthly_fall_when_orders_are_restated(spark, tmp_path):
         assert sorted(feed_stream.latest_snapshot(spark, out).collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("view", ["daily"])
+def test_views_keep_orders_in_built_in_aggregates(spark, tmp_path, view):
+    """A function called for every order and batch would take most of a large feed's time."""
+    path, out = landing(spark, tmp_path, BATCHES), str(tmp_path / "out")
+    saved = selection(spark, [(1, d("2024-01-01"), d("2024-01-31"), None, None, None, None, None), (2, d("2024-01-01"), d("2024-12-31"), ["West"], None, None, [], None)])
+    q = feed_stream.start_view(spark, path, view, out, str(tmp_path / "cp"), files_per_batch=1, selections=saved)
+    q.processAllAvailable()
+    state = q.lastProgress["stateOperators"]
+    q.stop()
+    assert [(s["operatorName"], s["numRowsTotal"]) for s in state] == [("stateStoreSave", 3)]
+    sales = admission.admitted_orders(make_feed(spark, [r for b in BATCHES for r in b]))
+    reports_of = {"daily": reports.daily_revenue, "monthly": reports.monthly_performance, "kpis": reports.kpi_summary,
+                  "selections": lambda sales: SelectionResults(sales, saved).kpis()}
+    assert sorted(feed_stream.latest_snapshot(spark, out).collect()) == sorted(reports_of[view](sales).collect())
+
+
 def test_admission_changes_compact_to_admitted_orders(spark, tmp_path):
     path = landing(spark, tmp_path, BATCHES + [[feed_row(9, region=None)]])
     out = str(tmp_path / "adm")
