@@ -67,7 +67,7 @@ def test_kpis_and_monthly_fall_when_orders_are_restated(spark, tmp_path):
         assert sorted(feed_stream.latest_snapshot(spark, out).collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("view", ["daily", "kpis", "monthly"])
+@pytest.mark.parametrize("view", ["daily", "kpis", "monthly", "selections"])
 def test_views_keep_orders_in_built_in_aggregates(spark, tmp_path, view):
     """A function called for every order and batch would take most of a large feed's time."""
     path, out = landing(spark, tmp_path, BATCHES), str(tmp_path / "out")
