@@ -102,6 +102,13 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first)
 
 
+def _add_counts(found: list[tuple[np.ndarray, np.ndarray]], part: tuple[np.ndarray, np.ndarray]) -> None:
+    """Add a part to a list of counts that holds each key in few parts: each is over twice as long as the next."""
+    while found and len(found[-1][0]) <= 2 * len(part[0]):
+        part = _summed(*map(np.concatenate, zip(found.pop(), part)))
+    found.append(part)
+
+
 def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = np.sort(keys)
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
@@ -134,9 +141,9 @@ def _blocks(docs: DataFrame, order: int, block_bytes: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{"block": block, "docs": packed.getvalue().to_pybytes()}], BLOCK)
                 learnt = np.repeat(train[first:last], n_tokens)
                 for keys, mask in ((tokens, learnt), (windows, np.repeat(learnt, np.diff(starts, append=len(windows))))):
-                    found.append(_counted(keys[mask]))
+                    _add_counts(found, _counted(keys[mask]))
                     unseen, _ = _counted(keys[~mask])
-                    found.append((unseen, np.zeros(len(unseen), np.int64)))
+                    _add_counts(found, (unseen, np.zeros(len(unseen), np.int64)))
                 size += len(windows)
                 if size >= block_bytes:
                     yield keys_of(block, found)

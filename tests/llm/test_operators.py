@@ -135,6 +135,17 @@ def test_word_model_is_a_distribution_and_counts_tokens(docs):
         assert (10 ** trie.log10(windows, np.full(256, len(context)))).sum() == pytest.approx(1)
 
 
+def test_word_model_counts_parts_without_holding_common_keys_often():
+    rng, found, want = np.random.default_rng(1), [], np.zeros(1000, np.int64)
+    for _ in range(60):
+        keys = rng.integers(0, 1000, 3000).astype(np.uint64)
+        want += np.bincount(keys.astype(np.int64), minlength=1000)
+        word_model._add_counts(found, word_model._counted(keys))
+    assert sum(len(keys) for keys, _ in found) <= 2000
+    keys, n = word_model._summed(*map(np.concatenate, zip(*found)))
+    assert dict(zip(keys.tolist(), n.tolist())) == {k: c for k, c in enumerate(want.tolist()) if c}
+
+
 def test_word_model_reads_words_in_their_order(spark):
     rows = [(i, "red car blue sky " * 30, True) for i in range(20)] + [(100, "red car blue sky", False), (101, "car red sky blue", False)]
     got = {r.doc_id: r for r in word_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
