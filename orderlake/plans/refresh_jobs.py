@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_start
 from orderlake.operators import admission, star
+from orderlake.operators.joins import checked_broadcast
 from orderlake.operators.numbering import dense_number
 from orderlake.plans.feed_jobs import ADMITTED_ORDERS_CTE
 from orderlake.plans.storage_jobs import load_feed
@@ -39,6 +40,9 @@ GROUP BY 1
 """
 )
 
+#: Order ids that may be broadcast at once; they are eight bytes each.
+BROADCAST_IDS = 5_000_000
+
 
 def changed_orders(past: DataFrame, merged: DataFrame) -> DataFrame:
     """Orders that two tables of states admit differently: order_id, and the versions ``was`` and ``now``."""
@@ -78,12 +82,21 @@ def refresh(spark: SparkSession, landed: DataFrame, root: str, name: str = "") -
     version = store.new_version(name)
     write = lambda table, df: store.write_folders(spark, root, version, table, df)
     read = lambda rows, table: store.read_folders(spark, root, rows, table)
+    keep = lambda table, df: read(write(table, df), table)
 
     written = write(store.STATES_TABLE, admission.version_extremes(admission.valid_versions(landed)))
     new = read(written, store.STATES_TABLE)
-    known = read(folders, store.STATES_TABLE).join(new.select("order_id"), "order_id", "left_semi")
-    merged = admission.merge_extremes(known, new)
-    changes = read(write("changed_orders", changed_orders(admission.merge_extremes(known), merged)), "changed_orders")
+    past = read(folders, store.STATES_TABLE)
+    # States are wide and many, so only their ids are shuffled to find the orders that landed before.
+    again = past.select("order_id").join(new.select("order_id"), "order_id", "left_semi").distinct()
+    again = checked_broadcast(again, BROADCAST_IDS)
+    known = keep("known_states", past.join(again, "order_id", "left_semi"))
+    merged = admission.merge_extremes(known, new.join(again, "order_id", "left_semi"))
+    first = new.join(again, "order_id", "left_anti")
+    changed = changed_orders(admission.merge_extremes(known), merged)
+    added = admission.admitted_from_states(first).select(
+        "order_id", F.lit(None).cast(changed.schema["was"].dataType).alias("was"), F.struct(*VERSION_COLUMNS).alias("now"))
+    changes = keep("changed_orders", changed.unionByName(added))
     report = changes_by_month(changes)
     months = {r.month_start.year * 100 + r.month_start.month for r in report.collect()}
 
@@ -105,7 +118,7 @@ def refresh(spark: SparkSession, landed: DataFrame, root: str, name: str = "") -
     touched: list[Row] = [f for f in folders if f.month in months]
     kept = read(touched, "fact_sales").join(changes.select("order_id"), "order_id", "left_anti")
     written += write("fact_sales", kept.unionByName(star.fact_table(orders, dims)))
-    written += write(store.QUARANTINE_TABLE, admission.quarantine_rows(landed, merged))
+    written += write(store.QUARANTINE_TABLE, admission.quarantine_rows(landed, first.unionByName(merged)))
 
     grows = (store.STATES_TABLE, store.QUARANTINE_TABLE)
     carried = [f for f in folders if f.table_name in grows or f.month is not None and f.month not in months]

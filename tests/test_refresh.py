@@ -109,3 +109,13 @@ def test_answers_come_from_the_stored_warehouse_until_it_changes(spark, tmp_path
                      "selection_preview": results.preview()}.items():
         written = spark.read.parquet(os.path.join(str(tmp_path / "b"), name))
         assert sorted(written.select(*df.columns).collect(), key=str) == sorted(df.collect(), key=str), name
+
+
+def test_refresh_takes_up_stored_states_of_repeated_orders_only(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    storage_jobs.load_feed(spark, make_feed(spark, [feed_row(1), feed_row(2)]), root)
+    later = [feed_row(n, units=5, at=T0 + dt.timedelta(days=1)) for n in (2, 3)]
+    refresh_jobs.refresh(spark, make_feed(spark, later), root)
+    assert [r.order_id for r in spark.read.parquet(f"{root}/tables/*/known_states").collect()] == [2]
+    stored = star.named_fact(ws.open_warehouse(spark, root, register=False))
+    assert {r.order_id: r.units_sold for r in stored.collect()} == {1: 1, 2: 5, 3: 5}
