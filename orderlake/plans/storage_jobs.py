@@ -26,11 +26,15 @@ from orderlake.sources import csv_io
 from orderlake.sources.tables import read_order_feed, read_selections
 from orderlake.sources.warehouse_store import (
     QUARANTINE_TABLE,
+    STATES_TABLE,
     WIDE_FROM_WAREHOUSE_SQL,
     audit_frame,
     current_version,
     has_complete_warehouse,
+    new_version,
     open_warehouse,
+    read_folders,
+    write_folders,
     write_warehouse,
 )
 
@@ -109,14 +113,15 @@ def load_feed(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Validate the feed, quarantine bad rows, admit the newest versions and write the warehouse.
 
     Returns (table_name, row_count) for the seven tables and the quarantine. The per-order
-    states are computed once and reused by admission and quarantine.
+    states are wide, so they are stored first; admission and quarantine read that copy.
     """
-    states = admission.version_extremes(admission.valid_versions(feed)).persist(StorageLevel.MEMORY_AND_DISK)
+    version = new_version()
+    stored = write_folders(spark, root, version, STATES_TABLE, admission.version_extremes(admission.valid_versions(feed)))
+    states = read_folders(spark, root, stored, STATES_TABLE)
     quarantine = admission.quarantine_rows(feed, states)
     wh = star.build_warehouse(admission.admitted_from_states(states))
-    audit = write_warehouse(spark, wh, root, quarantine, states)
+    audit = write_warehouse(spark, wh, root, quarantine, version, stored)
     wh.release()
-    states.unpersist()
     return audit
 
 

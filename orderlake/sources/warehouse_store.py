@@ -125,21 +125,19 @@ def commit(spark: SparkSession, root: str, version: str, folders: list[Row], wri
 
 
 def write_warehouse(spark: SparkSession, wh: Warehouse, root: str, quarantine: DataFrame | None = None,
-                    states: DataFrame | None = None) -> DataFrame:
+                    version: str | None = None, stored: list[Row] | None = None) -> DataFrame:
     """Write the seven tables (and quarantine) as a new version and commit it if the keys hold.
 
-    With the ``states`` of all orders, the warehouse can be refreshed later. Returns the load audit
-    (table_name, row_count).
+    ``stored`` are folders that were written for ``version`` before; with the states of all orders
+    among them, the warehouse can be refreshed later. Returns the load audit (table_name, row_count).
     """
-    version = new_version()
+    version = version or new_version()
     tables = dict(wh.tables())
     if quarantine is not None:
         tables[QUARANTINE_TABLE] = quarantine
-    if states is not None:
-        tables[STATES_TABLE] = states
     folders = [f for name, df in tables.items() for f in write_folders(spark, root, version, name, df)]
-    commit(spark, root, version, folders, folders)
-    counts = {name: sum(f.row_count for f in folders if f.table_name == name) for name in tables if name != STATES_TABLE}
+    commit(spark, root, version, folders + (stored or []), folders)
+    counts = {name: sum(f.row_count for f in folders if f.table_name == name) for name in tables}
     return audit_frame(spark, counts)
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from conftest import d, selection
+from conftest import d, feed_row, make_feed, selection
 
 from orderlake.operators import admission
-from orderlake.operators.selections import SelectionResults
+from orderlake.operators.selections import SelectionResults, first_matches, matched_orders
 
 ALL = (d("2019-01-01"), d("2026-12-31"))
 
@@ -66,6 +66,19 @@ def test_selection_threshold_and_preview(spark, six_feed):
     assert sorted((r.selection_id, r.order_id) for r in preview) == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
+def test_preview_ranks_only_orders_near_the_smallest_ids(spark):
+    """Sorting all matches of all selections would take longer than everything else in a preview."""
+    ids = [(i * 7919) % 3001 + (10**12 if i % 2 else 0) for i in range(1, 3001)]
+    sales = admission.admitted_orders(make_feed(spark, [feed_row(i, region="West" if i % 3 else "South") for i in ids]))
+    saved = selection(spark, [(1, *ALL, None, None, None, None, None), (2, *ALL, ["South"], None, None, None, None),
+                              (3, d("2020-01-01"), d("2020-01-02"), None, None, None, None, None)])
+    near = first_matches(matched_orders(sales, saved), 20).groupBy("selection_id").count().collect()
+    assert {r.selection_id for r in near} == {1, 2} and all(20 <= r["count"] <= 60 for r in near)
+    preview = SelectionResults(sales, saved).preview(rows=20).collect()
+    south = [i for i in ids if i % 3 == 0]
+    assert sorted((r.selection_id, r.order_id) for r in preview) == [(1, i) for i in sorted(ids)[:20]] + [(2, i) for i in sorted(south)[:20]]
+
+
 def test_breakdowns_and_charts(spark, six_feed):
     res = results(spark, six_feed, [(1, *ALL, None, None, None, None, None)])
     regions = {r.region: (r.revenue, r.profit) for r in res.by_region().collect()}
