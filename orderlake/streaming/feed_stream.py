@@ -33,6 +33,8 @@ from orderlake.operators.selections import KEY_COLUMNS, selection_keys
 from orderlake.schema import MEASURE_TYPES, ORDER_FEED, TEXT_COLUMNS, TOTAL, VERSION_COLUMNS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# With it a batch stores only the changes of its state; whole copies are made in the background.
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 # An order version travels to the state function as one JSON text built in the JVM, and its
 # changes come back the same way; the JSON holds exact decimals and dates as ISO text.
@@ -171,6 +173,8 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    if spark.conf.get(CHANGELOG, None) is None:
+        spark.conf.set(CHANGELOG, "true")
 
 
 def _snapshot_sink(out: str, view: Callable[[DataFrame], DataFrame]):

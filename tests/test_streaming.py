@@ -83,6 +83,15 @@ def test_views_keep_orders_in_built_in_aggregates(spark, tmp_path, view):
     assert sorted(feed_stream.latest_snapshot(spark, out).collect()) == sorted(reports_of[view](sales).collect())
 
 
+def test_batches_store_only_the_changes_of_their_state(spark, tmp_path):
+    """Whole copies of the state after every batch would take longer than the orders of the batch."""
+    path, cp = landing(spark, tmp_path, BATCHES), tmp_path / "cp"
+    q = feed_stream.start_view(spark, path, "kpis", str(tmp_path / "out"), str(cp), files_per_batch=1)
+    q.processAllAvailable()
+    q.stop()
+    assert {f.name for f in cp.glob("state/0/*/*.changelog")} >= {"1.changelog", "2.changelog", "3.changelog"}
+
+
 def test_admission_changes_compact_to_admitted_orders(spark, tmp_path):
     path = landing(spark, tmp_path, BATCHES + [[feed_row(9, region=None)]])
     out = str(tmp_path / "adm")
