@@ -10,7 +10,8 @@ from orderlake.llm.stages import stored
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the larger neighbours of every node at the least node that it knows."""
-    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.inline(ends))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     return (
         both.join(least, "a").where("b > a")
@@ -21,8 +22,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the least of them."""
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionAll(least.select("a", F.col("least").alias("b"))).distinct()
+    moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
+    return links.join(least, "a").select(moved.alias("a"), F.col("least").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -35,6 +36,8 @@ def components(links: DataFrame) -> DataFrame:
     reach the driver.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # A round reads its links four times; were they not stored, all that finds them would be planned as often.
+    links = stored(links, "links")
     state = None
     while True:
         links = stored(_small_star(_large_star(links)), "links")
