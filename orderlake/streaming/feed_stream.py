@@ -17,7 +17,8 @@ version changes. They need the previous version, which ``applyInPandasWithState`
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ from orderlake.schema import MEASURE_TYPES, ORDER_FEED, TEXT_COLUMNS, TOTAL, VER
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # With it a batch stores only the changes of its state; whole copies are made in the background.
 CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# A view's state has this many partitions, or two for each core if that is more.
+STATE_PARTITIONS = 24
 
 # An order version travels to the state function as one JSON text built in the JVM, and its
 # changes come back the same way; the JSON holds exact decimals and dates as ISO text.
@@ -177,6 +180,21 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(CHANGELOG, "true")
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams that start meanwhile split their state by the number of cores, unless the session asks for less.
+
+    Each batch opens and stores every partition of the state, however few rows it brings.
+    """
+    key = "spark.sql.shuffle.partitions"
+    asked = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(asked), max(STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, asked)
+
+
 def _snapshot_sink(out: str, view: Callable[[DataFrame], DataFrame]):
     """Store the view of each batch's orders, then the batch's number: an empty result counts as well."""
     def write(orders: DataFrame, batch_id: int) -> None:
@@ -211,13 +229,10 @@ def start_view(spark: SparkSession, landing: str, view: str, out: str, checkpoin
         make = VIEWS[view]
     store = _snapshot_sink(out, make)
     store(admitted_columns(spark.createDataFrame([], ORDER_FEED), columns), -1)
-    return (
-        admitted_columns(read_landing(spark, landing, files_per_batch), columns)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(store)
-        .start()
-    )
+    orders = admitted_columns(read_landing(spark, landing, files_per_batch), columns)
+    query = orders.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store)
+    with _state_partitions(spark):
+        return query.start()
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:

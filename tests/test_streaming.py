@@ -92,6 +92,21 @@ def test_batches_store_only_the_changes_of_their_state(spark, tmp_path):
     assert {f.name for f in cp.glob("state/0/*/*.changelog")} >= {"1.changelog", "2.changelog", "3.changelog"}
 
 
+def test_views_split_their_state_by_cores(spark, tmp_path):
+    """Each batch opens and stores every partition, so hundreds of them cost more than its orders."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        q = feed_stream.start_view(spark, landing(spark, tmp_path, BATCHES), "kpis", str(tmp_path / "out"), str(tmp_path / "cp"), files_per_batch=3)
+        q.processAllAvailable()
+        q.stop()
+        assert spark.conf.get(key) == "200"
+    finally:
+        spark.conf.set(key, before)
+    assert q.lastProgress["stateOperators"][0]["numShufflePartitions"] == max(24, 2 * spark.sparkContext.defaultParallelism)
+
+
 def test_admission_changes_compact_to_admitted_orders(spark, tmp_path):
     path = landing(spark, tmp_path, BATCHES + [[feed_row(9, region=None)]])
     out = str(tmp_path / "adm")
