@@ -110,20 +110,30 @@ def admitted_orders(feed: DataFrame, with_ingested_at: bool = False) -> DataFram
     return admitted_from_states(order_states(valid_versions(feed)), with_ingested_at)
 
 
-def admitted_columns(feed: DataFrame, columns: list[str]) -> DataFrame:
-    """The admitted orders with only some of their version columns: order_id and ``columns``.
+def newest_columns(feed: DataFrame, columns: list[str]) -> DataFrame:
+    """Each order's newest version with only some of its columns: order_id, ``admitted``, ``returning`` and ``columns``.
 
     Versions are told apart by two hashes of their whole content, so that the aggregation holds
-    little for each order. On a stream it is the state that is kept between batches.
+    little for each order. On a stream it is the state that is kept between batches; an order is
+    returning if an earlier batch had valid rows of it, too.
     """
     content = F.struct(F.xxhash64(*VERSION_COLUMNS).alias("a"), F.xxhash64(*reversed(VERSION_COLUMNS)).alias("b"))
-    found = valid_versions(feed).select("order_id", F.unix_micros("ingested_at").alias("ts"), content.alias("content"), *columns)
+    # On a stream this is the time of the batch, the same for all of its rows and when it is tried again.
+    batch = F.current_timestamp().alias("batch")
+    found = valid_versions(feed).select(
+        "order_id", F.unix_micros("ingested_at").alias("ts"), content.alias("content"), batch, *columns)
     states = found.groupBy("order_id").agg(
         F.max(F.struct("ts", "content", *columns)).alias("newest"),
         F.min(F.struct((-F.col("ts")).alias("neg_ts"), "content")).alias("newest_low"),
+        F.min("batch").alias("first_batch"),
+        F.max("batch").alias("last_batch"),
+    )
+    return states.select(
+        "order_id",
+        (F.col("newest.content") == F.col("newest_low.content")).alias("admitted"),
+        (F.col("first_batch") != F.col("last_batch")).alias("returning"),
+        *[F.col(f"newest.{c}").alias(c) for c in columns],
     )
-    same = F.col("newest.content") == F.col("newest_low.content")
-    return states.where(same).select("order_id", *[F.col(f"newest.{c}").alias(c) for c in columns])
 
 
 def conflicting_orders(states: DataFrame) -> DataFrame:

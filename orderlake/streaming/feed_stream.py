@@ -4,10 +4,11 @@ A live view is the batch report over the orders admitted so far. The admission r
 version per order wins, disagreeing newest versions drop the order) is a streaming aggregation per
 order id, whose state in the state store is the newest version's columns that the view needs. Rows may
 arrive in any order or batch size; a late or restated row simply moves the state. Each batch hands
-the admitted orders over to the view where they are, so only the view's own sums are shuffled.
+over only the orders that it names. They are stored, and the view's sums per day change by them: what
+an order now counts is added, and what it counted when an earlier batch stored it is taken off.
 View results are small (one row per day, month or selection) and are written by a ``foreachBatch``
-sink, one folder per batch id; a retried batch overwrites its own folder, so the sink is idempotent,
-and the checkpoint holds source offsets and state.
+sink, one folder per batch id; a retried batch overwrites its own folders, so the sink is idempotent.
+The checkpoint holds source offsets and order states; it belongs to the folder of the results.
 
 For consumers that want changes, ``start_admission`` stores *signed changes* per batch: ``-1`` with the
 previously admitted version and ``+1`` with the newly admitted one, whenever an order's admitted
@@ -28,7 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlake.functions.money import ratio_or_zero, total
 from orderlake.operators import reports
-from orderlake.operators.admission import admitted_columns, valid_versions, with_validity
+from orderlake.operators.admission import newest_columns, valid_versions, with_validity
 from orderlake.operators.joins import checked_broadcast
 from orderlake.operators.selections import KEY_COLUMNS, selection_keys
 from orderlake.schema import MEASURE_TYPES, ORDER_FEED, TEXT_COLUMNS, TOTAL, VERSION_COLUMNS
@@ -38,6 +39,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 # A view's state has this many partitions, or two for each core if that is more.
 STATE_PARTITIONS = 24
+# After so many batches the orders that they stored are put together, so that later ones read few folders.
+MERGE_EVERY = 100
 
 # An order version travels to the state function as one JSON text built in the JVM, and its
 # changes come back the same way; the JSON holds exact decimals and dates as ISO text.
@@ -122,10 +125,10 @@ def rejected_rows(feed_stream: DataFrame) -> DataFrame:
 
 
 def selection_sums(selections: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function from admitted orders to each selection's revenue, profit and orders.
+    """A function from sums by day and key combination to each selection's revenue, profit and orders.
 
-    The orders are first summed up by day and key combination. Each sum expands into its 16 wildcard
-    masks, which meet the selections' exact keys in a null-safe equi-join with a size-checked table.
+    Each sum expands into its 16 wildcard masks, which meet the selections' exact keys in a null-safe
+    equi-join with a size-checked table.
     """
     keys = checked_broadcast(selection_keys(selections).select(
         "selection_id", F.col("start_date").alias("_start"), F.col("end_date").alias("_end"),
@@ -138,10 +141,9 @@ def selection_sums(selections: DataFrame) -> Callable[[DataFrame], DataFrame]:
     cond = [F.col(f"_m_{k}").eqNullSafe(F.col(f"_k_{k}")) for k in KEY_COLUMNS]
     cond.append(F.col("order_date").between(F.col("_start"), F.col("_end")))
 
-    def sums(sales: DataFrame) -> DataFrame:
-        cells = sales.groupBy(*KEY_COLUMNS, "order_date").agg(
-            total("net_revenue").alias("_rev"), total("profit").alias("_prof"), F.count(F.lit(1)).alias("_orders"))
-        masked = cells.select("order_date", "_rev", "_prof", "_orders", F.explode(F.array(*variants)).alias("_v"))
+    def sums(cells: DataFrame) -> DataFrame:
+        masked = cells.select("order_date", F.col("net_revenue").alias("_rev"), F.col("profit").alias("_prof"),
+                              F.col(reports.ORDER_COUNT).alias("_orders"), F.explode(F.array(*variants)).alias("_v"))
         matched = masked.select("*", "_v.*").drop("_v").join(keys, cond, "inner")
         return matched.groupBy("selection_id").agg(
             total("_rev").alias("_rev"), total("_prof").alias("_prof"), F.sum("_orders").alias("_orders"))
@@ -195,19 +197,55 @@ def _state_partitions(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, asked)
 
 
-def _snapshot_sink(out: str, view: Callable[[DataFrame], DataFrame]):
-    """Store the view of each batch's orders, then the batch's number: an empty result counts as well."""
+def _batch_path(out: str, kind: str, batch_id: int) -> str:
+    return os.path.join(out, kind, f"{batch_id:012d}")
+
+
+def _stored_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """The orders as the batches before this one stored them, some of them put together."""
+    merged = max(batch_id - 1, 0) // MERGE_EVERY * MERGE_EVERY
+    paths = [_batch_path(out, "orders", b) for b in range(merged, batch_id)]
+    return spark.read.parquet(*paths, *([_batch_path(out, "merged", merged)] if merged else []))
+
+
+def _last_stored(orders: DataFrame) -> DataFrame:
+    """Each order as the latest of the batches stored it."""
+    rest = [c for c in orders.columns if c != "order_id"]
+    return orders.groupBy("order_id").agg(F.max(F.struct("batch", *[c for c in rest if c != "batch"])).alias("_last")).select(
+        "order_id", *[F.col(f"_last.{c}").alias(c) for c in rest])
+
+
+def _snapshot_sink(out: str, keys: list[str], view: Callable[[DataFrame], DataFrame]):
+    """Store a batch's orders, the sums per ``keys`` after it, their view and at last the batch's number."""
+    def signed(orders: DataFrame, sign: int) -> DataFrame:
+        return orders.where("admitted").select(
+            *keys, *[(F.col(c) * sign).cast(TOTAL).alias(c) for c in ("net_revenue", "profit")],
+            F.lit(sign).cast("bigint").alias(reports.ORDER_COUNT))
+
     def write(orders: DataFrame, batch_id: int) -> None:
-        view(orders).write.mode("overwrite").parquet(_snapshot_path(out, batch_id))
-        done = orders.sparkSession.createDataFrame([(batch_id,)], "batch_id long")
+        spark, stored = orders.sparkSession, _batch_path(out, "orders", batch_id)
+        orders.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(stored)
+        now = spark.read.parquet(stored)
+        changes = signed(now, 1)
+        if batch_id > 0:
+            before = _stored_before(spark, out, batch_id)
+            if batch_id % MERGE_EVERY == 0:
+                _last_stored(before).write.mode("overwrite").parquet(_batch_path(out, "merged", batch_id))
+            returning = now.where("returning").select("order_id")
+            changes = changes.unionByName(signed(_last_stored(before.join(returning, "order_id", "left_semi")), -1))
+        if batch_id >= 0:
+            changes = changes.unionByName(spark.read.parquet(_batch_path(out, "sums", batch_id - 1)))
+        sums = changes.groupBy(*keys).agg(
+            total("net_revenue").alias("net_revenue"), total("profit").alias("profit"),
+            F.sum(reports.ORDER_COUNT).alias(reports.ORDER_COUNT)).where(F.col(reports.ORDER_COUNT) > 0)
+        sums.write.mode("overwrite").parquet(_batch_path(out, "sums", batch_id))
+        view(spark.read.parquet(_batch_path(out, "sums", batch_id))).write.mode("overwrite").parquet(
+            _batch_path(out, "results", batch_id))
+        done = spark.createDataFrame([(batch_id,)], "batch_id long")
         done.coalesce(1).write.mode("append").parquet(os.path.join(out, "batches"))
     return write
 
 
-def _snapshot_path(out: str, batch_id: int) -> str:
-    return os.path.join(out, "results", f"{batch_id:012d}")
-
-
 def start_view(spark: SparkSession, landing: str, view: str, out: str, checkpoint: str,
                files_per_batch: int = 1, selections: DataFrame | None = None):
     """Start a live view over the landing files; returns the running ``StreamingQuery``.
@@ -217,20 +255,21 @@ def start_view(spark: SparkSession, landing: str, view: str, out: str, checkpoin
     Until the first batch, the stored result is that of a feed without orders.
     """
     _use_rocksdb_state(spark)
-    columns = ["order_date", "net_revenue", "profit"]
+    keys = ["order_date"]
     if view == "selections":
-        columns += KEY_COLUMNS
+        keys += KEY_COLUMNS
         selections = selections.persist()
         sums = selection_sums(selections)
 
-        def make(orders: DataFrame) -> DataFrame:
-            return finish_selection_kpis(sums(orders), selections)
+        def make(cells: DataFrame) -> DataFrame:
+            return finish_selection_kpis(sums(cells), selections)
     else:
         make = VIEWS[view]
-    store = _snapshot_sink(out, make)
-    store(admitted_columns(spark.createDataFrame([], ORDER_FEED), columns), -1)
-    orders = admitted_columns(read_landing(spark, landing, files_per_batch), columns)
-    query = orders.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store)
+    columns = [*keys, "net_revenue", "profit"]
+    store = _snapshot_sink(out, keys, make)
+    store(newest_columns(spark.createDataFrame([], ORDER_FEED), columns), -1)
+    orders = newest_columns(read_landing(spark, landing, files_per_batch), columns)
+    query = orders.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
     with _state_partitions(spark):
         return query.start()
 
@@ -238,7 +277,7 @@ def start_view(spark: SparkSession, landing: str, view: str, out: str, checkpoin
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The view's result after its most recent completed batch."""
     last = spark.read.parquet(os.path.join(out, "batches")).agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(_snapshot_path(out, last))
+    return spark.read.parquet(_batch_path(out, "results", last))
 
 
 def start_admission(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,
