@@ -92,6 +92,22 @@ def test_batches_store_only_the_changes_of_their_state(spark, tmp_path):
     assert {f.name for f in cp.glob("state/0/*/*.changelog")} >= {"1.changelog", "2.changelog", "3.changelog"}
 
 
+def test_batches_hand_over_only_the_orders_that_they_name(spark, tmp_path, monkeypatch):
+    """Were it all orders so far, each batch would take longer than the one before."""
+    monkeypatch.setattr(feed_stream, "MERGE_EVERY", 2)
+    day = lambda n: T0 + dt.timedelta(days=n)
+    # Order 1 drops out by a conflict and comes back; order 3 changes after its batch was put together with others.
+    rest = [[feed_row(1, units=3, at=day(3)), feed_row(1, units=4, at=day(3))], [feed_row(1, net="7.00", at=day(4))], [feed_row(3, net="8.00", at=day(5))]]
+    path, out = landing(spark, tmp_path, BATCHES + rest), str(tmp_path / "out")
+    q = feed_stream.start_view(spark, path, "daily", out, str(tmp_path / "cp"), files_per_batch=1)
+    q.processAllAvailable()
+    q.stop()
+    assert [spark.read.parquet(f"{out}/orders/{b:012d}").count() for b in range(6)] == [2, 2, 1, 1, 1, 1]
+    for last in range(3, 7):
+        expected = reports.daily_revenue(admission.admitted_orders(make_feed(spark, [r for b in (BATCHES + rest)[:last] for r in b])))
+        assert sorted(spark.read.parquet(f"{out}/results/{last - 1:012d}").collect()) == sorted(expected.collect())
+
+
 def test_views_split_their_state_by_cores(spark, tmp_path):
     """Each batch opens and stores every partition, so hundreds of them cost more than its orders."""
     key = "spark.sql.shuffle.partitions"
